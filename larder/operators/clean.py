@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.functions import cells_sql
 from larder.functions.cells import convert, is_missing
-from larder.schema import HEADER_ALIASES, SPECS, TABLE_ORDER, TableSpec
+from larder.schema import HEADER_ALIASES, RAW_NAMES, SPECS, TABLE_ORDER, TableSpec
 
 POSITION = ("_file", "_row")
 
@@ -137,3 +138,72 @@ def coerce_types(df: DataFrame, spec: TableSpec) -> DataFrame:
     """
     df = conform_columns(df, spec)
     return df.select(*POSITION, *converted_columns(spec), failed_cells(spec).alias("failed"))
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements stating what the claim, provider and listing sheet
+# functions above return, over tables registered under their own names.
+
+
+def _sql_columns(spec: TableSpec) -> str:
+    return ", ".join(spec.names)
+
+
+CONFORM_COLUMNS_SQL = f"SELECT _file, _row, {_sql_columns(SPECS['claims'])} FROM raw_claims"
+
+def _missing_columns_sql() -> str:
+    parts = []
+    for name in TABLE_ORDER:
+        raw = RAW_NAMES[name]
+        expected = ", ".join(f"('{c}')" for c in SPECS[name].names)
+        header = (
+            "SELECT CASE WHEN lower(trim(column_name)) = 'food_id' THEN 'listing_id' "
+            f"ELSE lower(trim(column_name)) END FROM information_schema.columns WHERE table_name = '{raw}'"
+        )
+        parts.append(
+            f"SELECT '{name}' AS table_name, e.\"column\" FROM (VALUES {expected}) AS e(\"column\") "
+            f"WHERE e.\"column\" NOT IN ({header})"
+        )
+    return " UNION ALL ".join(parts)
+
+
+MISSING_COLUMNS_SQL = _missing_columns_sql()
+
+
+def _drop_incomplete_sql() -> str:
+    spec = SPECS["providers"]
+    keep = " AND ".join(f"NOT {cells_sql.missing(c)}" for c in spec.names)
+    return f"SELECT _file, _row, {_sql_columns(spec)} FROM raw_providers WHERE {keep}"
+
+
+DROP_INCOMPLETE_SQL = _drop_incomplete_sql()
+
+DROP_DUPLICATE_ROWS_SQL = (
+    f"SELECT _file, _row, {_sql_columns(SPECS['claims'])} FROM ("
+    f"SELECT *, row_number() OVER (PARTITION BY {_sql_columns(SPECS['claims'])} ORDER BY _file, _row) AS rn "
+    f"FROM raw_claims) WHERE rn = 1"
+)
+
+
+def _parse_sql() -> tuple[str, str]:
+    expiry = f"SELECT _file, _row, {cells_sql.to_date('expiry_date')} AS expiry_date FROM raw_listings"
+    stamp = f"SELECT _file, _row, {cells_sql.to_timestamp('timestamp')} AS timestamp FROM raw_claims"
+    return expiry, stamp
+
+
+PARSE_EXPIRY_DATE_SQL, PARSE_CLAIM_TIMESTAMP_SQL = _parse_sql()
+
+
+def _coerce_sql() -> str:
+    spec = SPECS["claims"]
+    cols = ", ".join(f"{cells_sql.convert(c.name, c.kind)} AS {c.name}" for c in spec.columns)
+    flags = ", ".join(
+        f"CASE WHEN NOT {cells_sql.missing(c.name)} AND {cells_sql.convert(c.name, c.kind)} IS NULL "
+        f"THEN '{c.name}' END"
+        for c in spec.columns
+        if c.kind != "text"
+    )
+    return f"SELECT _file, _row, {cols}, list_filter([{flags}], lambda x: x IS NOT NULL) AS failed FROM raw_claims"
+
+
+COERCE_TYPES_SQL = _coerce_sql()

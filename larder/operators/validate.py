@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions import cells_sql as q
 from larder.functions.cells import convert, is_missing, to_integer, too_long
 from larder.operators.clean import POSITION, conform_columns
 from larder.schema import SPECS, TABLE_ORDER, Tables, TableSpec
@@ -186,3 +187,82 @@ def quarantine(sheet: DataFrame, violations: DataFrame, table: str) -> DataFrame
         .agg(F.array_sort(F.collect_set(F.concat_ws(":", "rule", "column"))).alias("reasons"))
     )
     return sheet.join(bad, list(POSITION), "inner")
+
+
+def write_validation(spark, database: str, sheets: dict[str, DataFrame], stored: Tables) -> DataFrame:
+    """Write ``<database>.violations`` and one ``quarantine_<table>`` per sheet.
+
+    The violations are written once and the quarantine tables are built from
+    that written copy, so the sheets are checked a single time. Returns the
+    violations table as read back.
+    """
+    violations_table = f"{database}.violations"
+    validate_batch(sheets, stored).write.mode("overwrite").format("parquet").saveAsTable(violations_table)
+    violations = spark.table(violations_table)
+    for name in _present_sheets(sheets):
+        rows = conform_columns(sheets[name], SPECS[name])
+        quarantine(rows, violations, name).write.mode("overwrite").format("parquet").saveAsTable(
+            f"{database}.quarantine_{name}"
+        )
+    return violations
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements stating what the finders above return, over the sheets
+# and stored tables registered under their own names.
+
+_RAW = {"providers": "raw_providers", "receivers": "raw_receivers", "food_listings": "raw_listings", "claims": "raw_claims"}
+
+
+def _violation_sql(rule) -> str:
+    parts = []
+    for table in TABLE_ORDER:
+        for c in SPECS[table].columns:
+            cond = rule(c)
+            if cond:
+                parts.append(
+                    f"SELECT '{table}' AS table_name, _file, _row, '{c.name}' AS column FROM {_RAW[table]} WHERE {cond}"
+                )
+    return " UNION ALL ".join(parts)
+
+
+def _reference_sql() -> dict[str, str]:
+    out = {
+        "length": _violation_sql(lambda c: q.too_long(c.name, c.limit) if c.limit else None),
+        "null": _violation_sql(lambda c: q.missing(c.name) if c.required else None),
+        "check": " UNION ALL ".join(
+            f"SELECT '{t}' AS table_name, _file, _row, 'quantity' AS column FROM {_RAW[t]} "
+            f"WHERE {q.to_integer('quantity', 'INTEGER')} < {SPECS[t].min_quantity}"
+            for t in ("food_listings", "claims")
+        ),
+    }
+    keys = []
+    for t in TABLE_ORDER:
+        spec = SPECS[t]
+        k = f"(SELECT _file, _row, {q.to_integer(spec.key)} AS k FROM {_RAW[t]})"
+        keys.append(f"SELECT '{t}' AS table_name, _file, _row, 'null' AS rule FROM {k} WHERE k IS NULL")
+        keys.append(
+            f"SELECT '{t}', _file, _row, 'repeated' FROM {k} WHERE k IN "
+            f"(SELECT k FROM {k} WHERE k IS NOT NULL GROUP BY k HAVING COUNT(*) > 1)"
+        )
+        keys.append(f"SELECT '{t}', _file, _row, 'stored' FROM {k} WHERE k IN (SELECT {spec.key} FROM {t})")
+    out["keys"] = " UNION ALL ".join(keys)
+    refs = []
+    for t in TABLE_ORDER:
+        for column, parent in SPECS[t].references.items():
+            ref = q.to_integer(column)
+            refs.append(
+                f"SELECT '{t}' AS table_name, _file, _row, '{column}' AS column FROM {_RAW[t]} "
+                f"WHERE {ref} IS NOT NULL AND {ref} NOT IN (SELECT {SPECS[parent].key} FROM {parent} "
+                f"WHERE {SPECS[parent].key} IS NOT NULL)"
+            )
+    out["refs"] = " UNION ALL ".join(refs)
+    return out
+
+
+_SQL = _reference_sql()
+LENGTH_VIOLATIONS_SQL = _SQL["length"]
+NULL_VIOLATIONS_SQL = _SQL["null"]
+CHECK_VIOLATIONS_SQL = _SQL["check"]
+PRIMARY_KEY_VIOLATIONS_SQL = _SQL["keys"]
+FOREIGN_KEY_VIOLATIONS_SQL = _SQL["refs"]
