@@ -20,9 +20,9 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "nan", "NaN", "None",
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # yyyy-MM-dd, optionally followed by " H:mm[:ss]" or "THH:mm[:ss]".
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:(?: ([0-9]{1,2})|T([0-9]{2})):([0-9]{2})(?::([0-9]{2}))?)?$"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(( [0-9]{1,2}|T[0-9]{2}):[0-9]{2}(:[0-9]{2})?)?$"
 # M/d/yyyy, optionally followed by " H:mm[:ss]".
-_US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"
+_US = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
 
 _INT_RANGE = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
 
@@ -43,54 +43,55 @@ def present(c: Column | str) -> Column:
     return F.when(~is_missing(c), c)
 
 
-def to_integer(c: Column | str, type_name: str = "bigint") -> Column:
-    """Convert a cell to an integer of ``type_name`` ('int' or 'bigint').
+def integer_from_text(t: Column | str, type_name: str = "bigint") -> Column:
+    """Convert present cell text (NULL when missing) to an integer of ``type_name``.
 
-    The trimmed cell must be a decimal number; a fraction rounds half away
+    The trimmed text must be a decimal number; a fraction rounds half away
     from zero, which depends on its first fractional digit only, so the
-    conversion is exact for any number of digits. Missing cells, other text
-    and values outside the type's range give NULL.
+    conversion is exact for any number of digits. Other text and values
+    outside the type's range give NULL.
     """
-    s = F.trim(present(c))
-    whole = F.regexp_replace(F.regexp_extract(s, r"^[+-]?([0-9]*)", 1), "^0+", "")
-    negative = F.startswith(s, F.lit("-"))
-    round_up = F.regexp_extract(s, r"\.([0-9])", 1) >= F.lit("5")
+    s = F.trim(_col(t))
+    parts = F.split(s, r"\.", 2)
+    whole = F.regexp_replace(F.try_element_at(parts, F.lit(1)), "^[+-]?0*", "")
+    round_up = F.coalesce(F.substring(F.try_element_at(parts, F.lit(2)), 1, 1) >= F.lit("5"), F.lit(False))
     magnitude = F.coalesce(F.nullif(whole, F.lit("")), F.lit("0")).try_cast("decimal(20,0)")
     magnitude = magnitude + F.when(round_up, F.lit(1)).otherwise(F.lit(0))
-    value = F.when(negative, -magnitude).otherwise(magnitude)
+    value = F.when(F.startswith(s, F.lit("-")), -magnitude).otherwise(magnitude)
     low, high = _INT_RANGE[type_name]
     ok = s.rlike(_DECIMAL) & (F.length(whole) <= 19)
     in_range = (value >= F.lit(low)) & (value <= F.lit(high))
     return F.when(ok & in_range, value.cast(type_name))
 
 
-def _parts(s: Column, pattern: str, order: tuple[int, ...]) -> list[Column]:
-    return [F.regexp_extract(s, pattern, i) for i in order]
+def to_integer(c: Column | str, type_name: str = "bigint") -> Column:
+    """Convert a cell to an integer of ``type_name`` ('int' or 'bigint'); NULL when missing."""
+    return integer_from_text(present(c), type_name)
 
 
-def to_timestamp_ntz(c: Column | str) -> Column:
-    """Convert a cell to a local date-time, or NULL.
+def timestamp_from_text(t: Column | str) -> Column:
+    """Convert present cell text (NULL when missing) to a local date-time, or NULL.
 
     Accepted after trimming: ``yyyy-MM-dd`` or ``M/d/yyyy``, either optionally
     followed by `` H:mm[:ss]``, and ``yyyy-MM-ddTHH:mm[:ss]``. Seconds default
     to 0 and a bare date means midnight. Day-first dates such as 13/5/2025 and
     impossible dates or times give NULL. No time-zone shift is applied.
+    Once a pattern has matched, one ``split`` yields every part.
     """
-    s = F.trim(present(c))
+    s = F.trim(_col(t))
     iso = s.rlike(_ISO)
     us = s.rlike(_US)
-    y_i, mo_i, d_i, h1_i, h2_i, mi_i, sec_i = _parts(s, _ISO, (1, 2, 3, 4, 5, 6, 7))
-    mo_u, d_u, y_u, h_u, mi_u, sec_u = _parts(s, _US, (1, 2, 3, 4, 5, 6))
-
-    def num(text: Column) -> Column:
-        return F.coalesce(F.nullif(text, F.lit("")).try_cast("int"), F.lit(0))
-
-    year = F.when(iso, y_i).when(us, y_u).try_cast("int")
-    month = F.when(iso, mo_i).when(us, mo_u).try_cast("int")
-    day = F.when(iso, d_i).when(us, d_u).try_cast("int")
-    hour = F.when(iso, num(F.concat(h1_i, h2_i))).when(us, num(h_u))
-    minute = F.when(iso, num(mi_i)).when(us, num(mi_u))
-    second = F.when(iso, num(sec_i)).when(us, num(sec_u))
+    parts = F.split(F.regexp_replace(s, "T", " "), "[-/ :]")
+
+    def part(i: int) -> Column:
+        return F.try_element_at(parts, F.lit(i)).try_cast("int")
+
+    year = F.when(iso, part(1)).otherwise(part(3))
+    month = F.when(iso, part(2)).otherwise(part(1))
+    day = F.when(iso, part(3)).otherwise(part(2))
+    hour = F.coalesce(part(4), F.lit(0))
+    minute = F.coalesce(part(5), F.lit(0))
+    second = F.coalesce(part(6), F.lit(0))
     clock_ok = (hour < 24) & (minute < 60) & (second < 60)
     return F.when(
         (iso | us) & clock_ok,
@@ -98,6 +99,11 @@ def to_timestamp_ntz(c: Column | str) -> Column:
     )
 
 
+def to_timestamp_ntz(c: Column | str) -> Column:
+    """Convert a cell to a local date-time; NULL when missing or not convertible."""
+    return timestamp_from_text(present(c))
+
+
 def to_date(c: Column | str) -> Column:
     """Convert a cell to a calendar date, discarding any time of day."""
     return to_timestamp_ntz(c).cast("date")
@@ -108,20 +114,31 @@ def to_text(c: Column | str) -> Column:
     return present(c)
 
 
-def convert(c: Column | str, kind: str) -> Column:
-    """Convert a cell to the stored type of a column kind from the schema."""
+def convert_text(t: Column | str, kind: str) -> Column:
+    """Convert present cell text (NULL when missing) to a column kind's stored type."""
     if kind == "id":
-        return to_integer(c, "bigint")
+        return integer_from_text(t, "bigint")
     if kind == "int":
-        return to_integer(c, "int")
+        return integer_from_text(t, "int")
     if kind == "date":
-        return to_date(c)
+        return timestamp_from_text(t).cast("date")
     if kind == "timestamp":
-        return to_timestamp_ntz(c)
-    return to_text(c)
+        return timestamp_from_text(t)
+    return _col(t)
+
+
+def convert(c: Column | str, kind: str) -> Column:
+    """Convert a cell to the stored type of a column kind from the schema."""
+    return convert_text(present(c), kind)
 
 
 def too_long(c: Column | str, limit: int) -> Column:
     """True when a present cell, trailing spaces removed, exceeds ``limit`` characters."""
     c = _col(c)
     return ~is_missing(c) & (F.length(F.rtrim(c)) > F.lit(limit))
+
+
+def text_too_long(t: Column | str, limit: int) -> Column:
+    """:func:`too_long` for present cell text (NULL when missing)."""
+    t = _col(t)
+    return F.coalesce(F.length(F.rtrim(t)) > F.lit(limit), F.lit(False))

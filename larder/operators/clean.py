@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions import cells_sql
-from larder.functions.cells import convert, is_missing
+from larder.functions.cells import convert, convert_text, is_missing, present
 from larder.schema import HEADER_ALIASES, RAW_NAMES, SPECS, TABLE_ORDER, TableSpec
 
 POSITION = ("_file", "_row")
@@ -114,30 +114,45 @@ def parse_claim_timestamp(df: DataFrame) -> DataFrame:
     return df.select(*POSITION, convert("timestamp", "timestamp").alias("timestamp"))
 
 
+def text_column(name: str) -> str:
+    """Name of the present-text copy of a column in :func:`typed_cells` output."""
+    return f"_text_{name}"
+
+
+def typed_cells(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Sheet rows with every cell converted, in three plain projections.
+
+    Returns ``_file, _row``, the table's columns in their stored types,
+    ``failed`` (columns whose present cell did not convert, in schema order)
+    and ``_text_<column>``: each cell's text, NULL when missing. Each stage
+    refers to the previous one by column, so every cell is tested for
+    missing tokens once and converted once, and the generated code stays
+    small enough for whole-stage code generation.
+    """
+    conformed = conform_columns(df, spec)
+    texts = [text_column(c) for c in spec.names]
+    text = conformed.select(*POSITION, *[present(c).alias(text_column(c)) for c in spec.names])
+    typed = text.select(*POSITION, *texts, *[convert_text(text_column(c.name), c.kind).alias(c.name) for c in spec.columns])
+    flags = [
+        F.when(F.col(text_column(c.name)).isNotNull() & F.col(c.name).isNull(), F.lit(c.name))
+        for c in spec.columns
+        if c.kind != "text"
+    ]
+    failed = F.array_compact(F.array(*flags)) if flags else F.array().cast("array<string>")
+    return typed.select(*POSITION, *spec.names, failed.alias("failed"), *texts)
+
+
 def converted_columns(spec: TableSpec) -> list:
     """Expressions converting each conformed text column to its stored type."""
     return [convert(c.name, c.kind).alias(c.name) for c in spec.columns]
 
 
-def failed_cells(spec: TableSpec):
-    """Array of the columns whose cell was present but did not convert, in schema order."""
-    flags = []
-    for c in spec.columns:
-        if c.kind == "text":
-            continue
-        flags.append(F.when(~is_missing(c.name) & convert(c.name, c.kind).isNull(), F.lit(c.name)))
-    if not flags:
-        return F.array().cast("array<string>")
-    return F.array_compact(F.array(*flags))
-
-
 def coerce_types(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Cells converted to the stored types, plus ``failed``: columns that would not convert.
 
     Missing cells become NULL and are no failure; text stays as typed.
     """
-    df = conform_columns(df, spec)
-    return df.select(*POSITION, *converted_columns(spec), failed_cells(spec).alias("failed"))
+    return typed_cells(df, spec).select(*POSITION, *spec.names, "failed")
 
 
 # ------------------------------------------------------------- reference SQL

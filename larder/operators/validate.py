@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import cells_sql as q
 from larder.functions.cells import convert, is_missing, to_integer, too_long
-from larder.operators.clean import POSITION, conform_columns
+from larder.operators.clean import POSITION, conform_columns, typed_cells
 from larder.schema import SPECS, TABLE_ORDER, Tables, TableSpec
 
 CELL_COLUMNS = ("table_name", "_file", "_row", "column")
@@ -62,13 +62,8 @@ def null_violations(sheets: dict[str, DataFrame]) -> DataFrame:
 
 
 def type_violations_of(df: DataFrame, spec: TableSpec) -> DataFrame:
-    df = conform_columns(df, spec)
-    flags = [
-        F.when(~is_missing(c.name) & convert(c.name, c.kind).isNull(), F.lit(c.name))
-        for c in spec.columns
-        if c.kind != "text"
-    ]
-    return _cell_rows(df, spec.name, flags)
+    typed = typed_cells(df, spec)
+    return typed.select(F.lit(spec.name).alias("table_name"), *POSITION, F.explode("failed").alias("column"))
 
 
 def type_violations(sheets: dict[str, DataFrame]) -> DataFrame:

@@ -98,21 +98,24 @@ GROUP BY r.name
 """
 
 
-def city_coverage_approx(t: Tables, relative_error: float = 0.01) -> DataFrame:
+def city_coverage_approx(t: Tables, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct providers and receivers per city, exact city set.
 
-    HyperLogLog++ sketches merge map-side, so one shuffle of small sketches
-    replaces the distinct step of the exact report. At ``relative_error``
-    0.01 an estimate stays well within 5% of the exact count, and an empty
-    side is exactly 0.
+    Each side feeds a DataSketches HLL sketch per city; sketches merge
+    map-side, so one shuffle of small sketches replaces the distinct step of
+    the exact report. Small groups stay in the sketch's exact coupon mode, and
+    at ``lg_config_k`` 14 (16384 buckets, about 0.8% standard error) large
+    groups stay well within 5% of the exact count. An empty side is exactly 0.
     """
     p = t.providers.select("city", F.col("provider_id").alias("pid"), F.lit(None).cast("bigint").alias("rid"))
     r = t.receivers.select("city", F.lit(None).cast("bigint").alias("pid"), F.col("receiver_id").alias("rid"))
+
+    def estimate(column: str):
+        sketch = F.hll_sketch_agg(column, lg_config_k)
+        return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
+
     return (
         p.unionByName(r)
         .groupBy("city")
-        .agg(
-            F.approx_count_distinct("pid", relative_error).cast("double").alias("total_providers"),
-            F.approx_count_distinct("rid", relative_error).cast("double").alias("total_receivers"),
-        )
+        .agg(estimate("pid").alias("total_providers"), estimate("rid").alias("total_receivers"))
     )

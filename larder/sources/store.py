@@ -40,7 +40,7 @@ def ensure_tables(spark: SparkSession, database: str) -> list[str]:
     """
     created = []
     for name in TABLE_ORDER:
-        if not spark.catalog.tableExists(name, database):
+        if not spark.catalog.tableExists(qualified(database, name)):
             create_table(spark, database, SPECS[name])
             created.append(name)
     return created

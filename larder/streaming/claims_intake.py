@@ -28,8 +28,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.cells import is_missing, to_integer, too_long
-from larder.operators.clean import POSITION, conform_columns, converted_columns, failed_cells
+from larder.functions.cells import text_too_long
+from larder.operators.clean import POSITION, text_column, typed_cells
 from larder.schema import SPECS
 from larder.sources import store
 
@@ -43,39 +43,28 @@ def _exists(path: str) -> bool:
 def decide(batch: DataFrame, parents: dict[str, DataFrame], known_keys: DataFrame) -> DataFrame:
     """Outcome and reasons for every raw row of one batch.
 
-    Returns ``_file, _row``, the conformed text cells, ``outcome`` and
-    ``reasons``.
+    Returns ``_file, _row``, the claim columns converted, ``outcome`` and
+    ``reasons`` (such as ``missing:status`` or ``foreign_key:listing_id``).
     """
-    rows = conform_columns(batch, CLAIMS)
-    reasons = [F.when(is_missing(c), F.lit(f"missing:{c}")) for c in CLAIMS.names]
-    reasons.append(
-        F.when(F.size(failed_cells(CLAIMS)) > 0, F.concat(F.lit("type:"), F.array_join(failed_cells(CLAIMS), ",")))
-    )
-    reasons.append(F.when(too_long("status", 20), F.lit("length:status")))
-    reasons.append(F.when(to_integer("quantity", "int") < 1, F.lit("check:quantity")))
-    checked = rows.select(
-        "*",
-        to_integer("claim_id").alias("_key"),
-        to_integer("listing_id").alias("_listing"),
-        to_integer("receiver_id").alias("_receiver"),
-        F.array_compact(F.array(*reasons)).alias("_row_reasons"),
-    )
-    listing_keys = parents["food_listings"].select(F.col("listing_id").alias("_listing")).distinct()
-    receiver_keys = parents["receivers"].select(F.col("receiver_id").alias("_receiver")).distinct()
-    checked = (
-        checked.join(listing_keys.withColumn("_has_listing", F.lit(True)), "_listing", "left")
-        .join(receiver_keys.withColumn("_has_receiver", F.lit(True)), "_receiver", "left")
-    )
+    typed = typed_cells(batch, CLAIMS)
+    reasons = [F.when(F.col(text_column(c)).isNull(), F.lit(f"missing:{c}")) for c in CLAIMS.names]
+    reasons.append(F.when(F.size("failed") > 0, F.concat(F.lit("type:"), F.array_join("failed", ","))))
+    reasons.append(F.when(text_too_long(text_column("status"), 20), F.lit("length:status")))
+    reasons.append(F.when(F.col("quantity") < 1, F.lit("check:quantity")))
+    checked = typed.select(*POSITION, *CLAIMS.names, F.array_compact(F.array(*reasons)).alias("_row_reasons"))
+    listing_keys = parents["food_listings"].select("listing_id").distinct().withColumn("_has_listing", F.lit(True))
+    receiver_keys = parents["receivers"].select("receiver_id").distinct().withColumn("_has_receiver", F.lit(True))
+    checked = checked.join(listing_keys, "listing_id", "left").join(receiver_keys, "receiver_id", "left")
     fk_reasons = F.array_compact(
         F.array(
-            F.when(F.col("_listing").isNotNull() & F.col("_has_listing").isNull(), F.lit("foreign_key:listing_id")),
-            F.when(F.col("_receiver").isNotNull() & F.col("_has_receiver").isNull(), F.lit("foreign_key:receiver_id")),
+            F.when(F.col("listing_id").isNotNull() & F.col("_has_listing").isNull(), F.lit("foreign_key:listing_id")),
+            F.when(F.col("receiver_id").isNotNull() & F.col("_has_receiver").isNull(), F.lit("foreign_key:receiver_id")),
         )
     )
     checked = checked.withColumn("reasons", F.concat("_row_reasons", fk_reasons))
     valid = checked.where(F.size("reasons") == 0)
-    first = valid.groupBy("_key").agg(F.min(F.struct(*POSITION)).alias("_first"))
-    winners = first.join(known_keys.select(F.col("claim_id").alias("_key")), "_key", "left_anti").select(
+    first = valid.groupBy("claim_id").agg(F.min(F.struct(*POSITION)).alias("_first"))
+    winners = first.join(known_keys.select("claim_id"), "claim_id", "left_anti").select(
         F.col("_first._file").alias("_file"), F.col("_first._row").alias("_row"), F.lit(True).alias("_wins")
     )
     decided = checked.join(winners, list(POSITION), "left")
@@ -95,7 +84,7 @@ def _known_keys(spark: SparkSession, work: str, batch_id: int) -> DataFrame:
             spark.read.option("basePath", batches)
             .parquet(batches)
             .where((F.col("batch") < batch_id) & (F.col("outcome") == "inserted"))
-            .select(to_integer("claim_id").alias("claim_id"))
+            .select("claim_id")
         )
         known = known.unionByName(earlier)
     return known
@@ -114,7 +103,7 @@ def _process(database: str, work: str):
         decided.where(F.col("outcome") == "quarantined").write.mode("overwrite").parquet(
             f"{work}/quarantine/batch={batch_id}"
         )
-        inserted = decided.where(F.col("outcome") == "inserted").select(*converted_columns(CLAIMS))
+        inserted = decided.where(F.col("outcome") == "inserted").select(*CLAIMS.names)
         claims = spark.table(store.qualified(database, "claims")).select("claim_id")
         store.append_rows(inserted.join(claims, "claim_id", "left_anti"), database, "claims")
 
