@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -62,3 +63,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_SHIPPED_KEY = "larder.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per session.
+
+    Functions that run inside tasks (``mapInPandas``) refer to this package,
+    so executors must be able to import it. When the workers already can (it
+    is installed there, or shipped with ``--py-files``) nothing else is
+    needed; this zips the package on the driver and adds it with
+    ``addPyFile``, which Spark copies to every executor.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    import larder
+
+    package_dir = os.path.dirname(os.path.abspath(larder.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="larder-package-"), "larder.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "true")

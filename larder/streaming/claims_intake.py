@@ -140,4 +140,7 @@ def run_intake(spark: SparkSession, database: str, source: str, work: str) -> Da
     """Ingest all sheet files available now, then return the outcomes."""
     query = start_intake(spark, database, source, work)
     query.awaitTermination()
+    # The batches appended through the stream's own session; drop this
+    # session's cached file listing of the table so it sees the new rows.
+    spark.catalog.refreshTable(store.qualified(database, "claims"))
     return intake_outcomes(spark, work)
