@@ -24,8 +24,6 @@ _ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(( [0-9]{1,2}|T[0-9]{2}):[0-9]{2}(:[0-9]{2})
 # M/d/yyyy, optionally followed by " H:mm[:ss]".
 _US = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
 
-_INT_RANGE = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -46,22 +44,15 @@ def present(c: Column | str) -> Column:
 def integer_from_text(t: Column | str, type_name: str = "bigint") -> Column:
     """Convert present cell text (NULL when missing) to an integer of ``type_name``.
 
-    The trimmed text must be a decimal number; a fraction rounds half away
-    from zero, which depends on its first fractional digit only, so the
-    conversion is exact for any number of digits. Other text and values
-    outside the type's range give NULL.
+    The trimmed text must be a decimal number. A fraction rounds half away
+    from zero, which depends on its first fractional digit alone, so the
+    number is cut after that digit and rounded exactly as a decimal. Other
+    text and values outside the type's range give NULL.
     """
     s = F.trim(_col(t))
-    parts = F.split(s, r"\.", 2)
-    whole = F.regexp_replace(F.try_element_at(parts, F.lit(1)), "^[+-]?0*", "")
-    round_up = F.coalesce(F.substring(F.try_element_at(parts, F.lit(2)), 1, 1) >= F.lit("5"), F.lit(False))
-    magnitude = F.coalesce(F.nullif(whole, F.lit("")), F.lit("0")).try_cast("decimal(20,0)")
-    magnitude = magnitude + F.when(round_up, F.lit(1)).otherwise(F.lit(0))
-    value = F.when(F.startswith(s, F.lit("-")), -magnitude).otherwise(magnitude)
-    low, high = _INT_RANGE[type_name]
-    ok = s.rlike(_DECIMAL) & (F.length(whole) <= 19)
-    in_range = (value >= F.lit(low)) & (value <= F.lit(high))
-    return F.when(ok & in_range, value.cast(type_name))
+    head = F.regexp_extract(s, r"^[+-]?[0-9]*(\.[0-9])?", 0)
+    value = F.round(head.try_cast("decimal(21,1)"), 0)
+    return F.when(s.rlike(_DECIMAL), value.try_cast(type_name))
 
 
 def to_integer(c: Column | str, type_name: str = "bigint") -> Column:
@@ -76,12 +67,13 @@ def timestamp_from_text(t: Column | str) -> Column:
     followed by `` H:mm[:ss]``, and ``yyyy-MM-ddTHH:mm[:ss]``. Seconds default
     to 0 and a bare date means midnight. Day-first dates such as 13/5/2025 and
     impossible dates or times give NULL. No time-zone shift is applied.
-    Once a pattern has matched, one ``split`` yields every part.
+    Once a pattern has matched, its separators become spaces and one split
+    on a single character (no regular expression) yields the parts.
     """
     s = F.trim(_col(t))
     iso = s.rlike(_ISO)
     us = s.rlike(_US)
-    parts = F.split(F.regexp_replace(s, "T", " "), "[-/ :]")
+    parts = F.split(F.translate(s, "-/:T", "    "), " ")
 
     def part(i: int) -> Column:
         return F.try_element_at(parts, F.lit(i)).try_cast("int")
