@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import cells_sql as q
-from larder.functions.cells import convert, is_missing, to_integer, too_long
-from larder.operators.clean import POSITION, conform_columns, typed_cells
+from larder.functions.cells import is_missing, text_too_long, to_integer, too_long
+from larder.operators.clean import POSITION, conform_columns, text_column, typed_cells
 from larder.schema import SPECS, TABLE_ORDER, Tables, TableSpec
 
 CELL_COLUMNS = ("table_name", "_file", "_row", "column")
@@ -144,33 +144,71 @@ def foreign_key_violations(sheets: dict[str, DataFrame], stored: Tables) -> Data
     return _union(frames)
 
 
-def validate_batch(sheets: dict[str, DataFrame], stored: Tables) -> DataFrame:
-    """Every violation of the sheets: ``table_name, _file, _row, column, rule``.
+def _row_rule_violations(typed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Missing, type, length and check violations of one sheet in a single pass."""
+    flags = []
+    for c in spec.columns:
+        text = F.col(text_column(c.name))
+        if c.required:
+            flags.append(F.when(text.isNull(), F.struct(F.lit(c.name).alias("column"), F.lit("missing").alias("rule"))))
+        if c.kind != "text":
+            flags.append(
+                F.when(text.isNotNull() & F.col(c.name).isNull(), F.struct(F.lit(c.name).alias("column"), F.lit("type").alias("rule")))
+            )
+        if c.limit:
+            flags.append(
+                F.when(text_too_long(text, c.limit), F.struct(F.lit(c.name).alias("column"), F.lit("length").alias("rule")))
+            )
+    if spec.min_quantity is not None:
+        flags.append(
+            F.when(
+                F.col("quantity") < F.lit(spec.min_quantity),
+                F.struct(F.lit("quantity").alias("column"), F.lit("check").alias("rule")),
+            )
+        )
+    exploded = typed.select(*POSITION, F.explode(F.array_compact(F.array(*flags))).alias("_v"))
+    return exploded.select(F.lit(spec.name).alias("table_name"), *POSITION, "_v.column", "_v.rule")
 
-    Rules: 'missing', 'type', 'length', 'check', 'key_repeated', 'key_stored'
-    and 'foreign_key'. A key that is missing is reported as 'missing' and one
-    that does not convert as 'type', so key rows only carry the other two.
-    """
-    def tag(df: DataFrame, rule: str) -> DataFrame:
-        return df.select(*CELL_COLUMNS, F.lit(rule).alias("rule"))
 
+def _key_violations(typed: DataFrame, spec: TableSpec, stored: Tables) -> DataFrame:
+    """Repeated and stored keys, and references without a stored parent."""
+    label = F.lit(spec.name).alias("table_name")
+    keyed = typed.select(*POSITION, F.col(spec.key).alias("_key")).where(F.col("_key").isNotNull())
     parts = [
-        tag(null_violations(sheets), "missing"),
-        tag(type_violations(sheets), "type"),
-        tag(length_violations(sheets), "length"),
-        tag(check_violations(sheets), "check"),
+        keyed.join(repeated_keys(keyed), "_key", "left_semi").select(
+            label, *POSITION, F.lit(spec.key).alias("column"), F.lit("key_repeated").alias("rule")
+        ),
+        keyed.join(stored[spec.name].select(F.col(spec.key).alias("_key")), "_key", "left_semi").select(
+            label, *POSITION, F.lit(spec.key).alias("column"), F.lit("key_stored").alias("rule")
+        ),
     ]
-    keys = primary_key_violations(sheets, stored).where(F.col("rule") != "null")
-    key_column = F.create_map(*[x for t in TABLE_ORDER for x in (F.lit(t), F.lit(SPECS[t].key))])
-    parts.append(
-        keys.select(
-            "table_name",
-            *POSITION,
-            key_column[F.col("table_name")].alias("column"),
-            F.concat(F.lit("key_"), F.col("rule")).alias("rule"),
+    for column, parent in spec.references.items():
+        refs = typed.select(*POSITION, F.col(column).alias("_ref")).where(F.col("_ref").isNotNull())
+        keys = stored[parent].select(F.col(SPECS[parent].key).alias("_ref"))
+        parts.append(
+            refs.join(keys, "_ref", "left_anti").select(
+                label, *POSITION, F.lit(column).alias("column"), F.lit("foreign_key").alias("rule")
+            )
         )
-    )
-    parts.append(tag(foreign_key_violations(sheets, stored), "foreign_key"))
+    return _union(parts)
+
+
+def validate_batch(sheets: dict[str, DataFrame], stored: Tables) -> DataFrame:
+    """Every violation of the sheets: ``table_name, _file, _row, column, rule``.
+
+    Rules: 'missing', 'type', 'length', 'check', 'key_repeated', 'key_stored'
+    and 'foreign_key', each as its own finder defines it. A key that is
+    missing is reported as 'missing' and one that does not convert as 'type'.
+    Each sheet's cells are converted once; the row rules come out of one
+    projection and ``explode``, the key rules out of one aggregation and
+    semi- or anti-join each.
+    """
+    parts = []
+    for name in _present_sheets(sheets):
+        spec = SPECS[name]
+        typed = typed_cells(sheets[name], spec)
+        parts.append(_row_rule_violations(typed, spec))
+        parts.append(_key_violations(typed, spec, stored))
     return _union(parts)
 
 

@@ -110,19 +110,28 @@ def _process(database: str, work: str):
     return run
 
 
-def start_intake(spark: SparkSession, database: str, source: str, work: str, available_now: bool = True, files_per_batch: int = 1):
+def start_intake(
+    spark: SparkSession,
+    database: str,
+    source: str,
+    work: str,
+    available_now: bool = True,
+    files_per_batch: int | None = None,
+):
     """Start the intake stream over sheet files under ``source``.
 
     ``work`` holds the stream checkpoint, the captured stored keys, every
     batch's decisions and the quarantine. Restarting with the same ``work``
-    resumes after the last committed batch.
+    resumes after the last committed batch. ``files_per_batch`` caps how
+    many new sheet files one micro-batch takes (all new files by default).
     """
     keys = f"{work}/stored_keys"
     if not _exists(f"{keys}/_SUCCESS"):
         spark.table(store.qualified(database, "claims")).select("claim_id").write.mode("overwrite").parquet(keys)
-    stream = spark.readStream.schema(CLAIMS.raw_struct.add("note", "string")).option(
-        "maxFilesPerTrigger", files_per_batch
-    ).parquet(source)
+    reader = spark.readStream.schema(CLAIMS.raw_struct.add("note", "string"))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(source)
     writer = (
         stream.writeStream.option("checkpointLocation", f"{work}/checkpoint")
         .foreachBatch(_process(database, work))
@@ -136,9 +145,11 @@ def intake_outcomes(spark: SparkSession, work: str) -> DataFrame:
     return spark.read.option("basePath", f"{work}/batches").parquet(f"{work}/batches").select(*POSITION, "outcome")
 
 
-def run_intake(spark: SparkSession, database: str, source: str, work: str) -> DataFrame:
+def run_intake(
+    spark: SparkSession, database: str, source: str, work: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Ingest all sheet files available now, then return the outcomes."""
-    query = start_intake(spark, database, source, work)
+    query = start_intake(spark, database, source, work, files_per_batch=files_per_batch)
     query.awaitTermination()
     # The batches appended through the stream's own session; drop this
     # session's cached file listing of the table so it sees the new rows.

@@ -60,7 +60,7 @@ def test_intake_matches_row_by_row_rules(spark):
     source = scratch_path(spark, "intake-src")
     write_files(spark, sheet, source, "_file")
     work = scratch_path(spark, "intake-work")
-    got = dict(((r[0], r[1]), r[2]) for r in rows(claims_intake.run_intake(spark, name, f"{source}/*", work)))
+    got = dict(((r[0], r[1]), r[2]) for r in rows(claims_intake.run_intake(spark, name, f"{source}/*", work, 1)))
     assert got == {
         ("d1.xlsx", 2): "inserted",
         ("d1.xlsx", 3): "skipped",
@@ -78,7 +78,7 @@ def test_intake_matches_row_by_row_rules(spark):
     quarantined = spark.read.parquet(f"{work}/quarantine")
     assert quarantined.count() == 5
     # Restarting over the same files neither repeats nor loses rows.
-    again = dict(((r[0], r[1]), r[2]) for r in rows(claims_intake.run_intake(spark, name, f"{source}/*", work)))
+    again = dict(((r[0], r[1]), r[2]) for r in rows(claims_intake.run_intake(spark, name, f"{source}/*", work, 2)))
     assert again == got
     assert Tables.from_catalog(spark, name).claims.count() == 7
 
