@@ -1,7 +1,7 @@
 """The cell rules of :mod:`larder.functions.cells` as DuckDB SQL text.
 
-These build the reference SQL that the tests run in DuckDB against the same
-tables, so the Spark expressions and an independent engine must agree.
+These build DuckDB statements that the tests run against the same tables,
+so the Spark expressions and an independent engine must agree.
 """
 
 from __future__ import annotations

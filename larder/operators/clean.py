@@ -1,4 +1,4 @@
-"""Sheet cleaning: column contract, incomplete and duplicate rows, typing.
+"""Sheet cleaning: expected columns, incomplete and duplicate rows, typing.
 
 A sheet is a DataFrame of text cells plus ``_file`` (the workbook) and
 ``_row`` (the sheet row, header is row 1). The pair orders rows the way the
@@ -155,7 +155,7 @@ def coerce_types(df: DataFrame, spec: TableSpec) -> DataFrame:
     return typed_cells(df, spec).select(*POSITION, *spec.names, "failed")
 
 
-# ------------------------------------------------------------- reference SQL
+# -------------------------------------------------------- DuckDB statements
 # DuckDB statements stating what the claim, provider and listing sheet
 # functions above return, over tables registered under their own names.
 

@@ -240,7 +240,7 @@ def write_validation(spark, database: str, sheets: dict[str, DataFrame], stored:
     return violations
 
 
-# ------------------------------------------------------------- reference SQL
+# -------------------------------------------------------- DuckDB statements
 # DuckDB statements stating what the finders above return, over the sheets
 # and stored tables registered under their own names.
 
@@ -259,7 +259,7 @@ def _violation_sql(rule) -> str:
     return " UNION ALL ".join(parts)
 
 
-def _reference_sql() -> dict[str, str]:
+def _duckdb_statements() -> dict[str, str]:
     out = {
         "length": _violation_sql(lambda c: q.too_long(c.name, c.limit) if c.limit else None),
         "null": _violation_sql(lambda c: q.missing(c.name) if c.required else None),
@@ -293,7 +293,7 @@ def _reference_sql() -> dict[str, str]:
     return out
 
 
-_SQL = _reference_sql()
+_SQL = _duckdb_statements()
 LENGTH_VIOLATIONS_SQL = _SQL["length"]
 NULL_VIOLATIONS_SQL = _SQL["null"]
 CHECK_VIOLATIONS_SQL = _SQL["check"]

@@ -1,4 +1,4 @@
-"""Report catalogs: hand-worked golden results, reference SQL, edge cases."""
+"""Report catalogs: hand-worked golden results, DuckDB statements, edge cases."""
 
 import pytest
 
@@ -150,7 +150,7 @@ def test_partitioning_does_not_change_results(sf01, spark):
         )
 
 
-def _reference_cases():
+def _duckdb_cases():
     out = []
     for name in catalog.REPORTS:
         sql = getattr(reports, f"{name.upper()}_SQL", None)
@@ -170,8 +170,8 @@ def _reference_cases():
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,fn,sql", _reference_cases(), ids=[c[0] for c in _reference_cases()])
-def test_matches_reference_sql(spark, data_root, folder, name, fn, sql):
+@pytest.mark.parametrize("name,fn,sql", _duckdb_cases(), ids=[c[0] for c in _duckdb_cases()])
+def test_matches_duckdb(spark, data_root, folder, name, fn, sql):
     import os
 
     path = os.path.join(data_root, folder)

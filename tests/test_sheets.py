@@ -1,4 +1,4 @@
-"""Sheet cleaning and violation finders: made-up sheets and reference SQL."""
+"""Sheet cleaning and violation finders: made-up sheets and DuckDB statements."""
 
 import os
 
@@ -137,7 +137,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, name, fn, sql):
+def test_matches_duckdb(spark, data_root, folder, name, fn, sql):
     path = os.path.join(data_root, folder)
     if not os.path.isdir(path):
         path = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
