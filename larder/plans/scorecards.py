@@ -64,20 +64,24 @@ GROUP BY p.name
 def receiver_scorecard(t: Tables) -> DataFrame:
     """Per receiver name with a claim: claims, claimed quantity, mean claim and listing quantity.
 
-    One left join brings each claim its listing's quantity; all four
-    measures are then partial sums per receiver, divided once per name.
+    Listings are first reduced to one row per listing_id (summed and counted
+    quantity), so attaching them to claims never repeats a claim even if a
+    listing key were stored twice; all measures are then partial sums per
+    receiver, combined map-side, and divided once per name.
     """
     claims = t.claims.select("listing_id", "receiver_id", "quantity")
-    listings = t.food_listings.select("listing_id", F.col("quantity").alias("lq"))
+    per_listing = t.food_listings.groupBy("listing_id").agg(
+        F.sum("quantity").alias("lq"), F.count("quantity").alias("lc")
+    )
     per_receiver = (
-        claims.join(listings, "listing_id", "left")
+        claims.join(per_listing, "listing_id", "left")
         .groupBy("receiver_id")
         .agg(
             _n().alias("n"),
             F.sum("quantity").alias("s"),
             F.count("quantity").alias("k"),
             F.sum("lq").alias("ls"),
-            F.count("lq").alias("lk"),
+            F.sum("lc").alias("lk"),
         )
     )
     named = per_receiver.join(t.receivers.select("receiver_id", "name"), "receiver_id")
@@ -90,11 +94,16 @@ def receiver_scorecard(t: Tables) -> DataFrame:
 
 
 RECEIVER_SCORECARD_SQL = """
-SELECT r.name, COUNT(*) AS claim_count, CAST(SUM(c.quantity) AS BIGINT) AS total_claimed,
-       AVG(c.quantity)::DOUBLE AS avg_claimed, AVG(f.quantity)::DOUBLE AS avg_listing_quantity
-FROM claims c JOIN receivers r ON c.receiver_id = r.receiver_id
-LEFT JOIN food_listings f ON c.listing_id = f.listing_id
-GROUP BY r.name
+WITH counts AS (
+  SELECT r.name, COUNT(*) AS claim_count, CAST(SUM(c.quantity) AS BIGINT) AS total_claimed,
+         AVG(c.quantity)::DOUBLE AS avg_claimed
+  FROM claims c JOIN receivers r ON c.receiver_id = r.receiver_id GROUP BY r.name),
+listed AS (
+  SELECT r.name, AVG(f.quantity)::DOUBLE AS avg_listing_quantity
+  FROM claims c JOIN food_listings f ON c.listing_id = f.listing_id
+  JOIN receivers r ON c.receiver_id = r.receiver_id GROUP BY r.name)
+SELECT counts.name, claim_count, total_claimed, avg_claimed, avg_listing_quantity
+FROM counts LEFT JOIN listed ON counts.name IS NOT DISTINCT FROM listed.name
 """
 
 

@@ -12,12 +12,11 @@ outcome:
   ``(_file, _row)``, is appended to claims.
 
 Each micro-batch is decided with batch operators (map-side partial
-aggregation of the first row per key, semi- and anti-joins against parents
-and known keys). The decisions of batch N are written to
-``<work>/batches/batch=N`` before claims are appended. Known keys are the
-stored keys captured when the intake first starts plus the keys inserted by
-batches before N, so a re-run of batch N after a crash decides exactly as
-before, and the append skips keys already written by the interrupted run.
+aggregation of the first row per key, joins against parents and known keys).
+The decisions of batch N are written to ``<work>/batches/batch=N`` before
+claims are appended. Known keys are the stored claims, minus whatever an
+interrupted earlier attempt of batch N appended, so a re-run of batch N
+decides exactly as before and its append skips keys already written.
 Results therefore do not depend on batch boundaries or restarts.
 """
 
@@ -31,6 +30,7 @@ from pyspark.sql import functions as F
 from larder.functions.cells import text_too_long
 from larder.operators.clean import POSITION, text_column, typed_cells
 from larder.schema import SPECS
+from larder.session import checkpoint_root
 from larder.sources import store
 
 CLAIMS = SPECS["claims"]
@@ -76,18 +76,26 @@ def decide(batch: DataFrame, parents: dict[str, DataFrame], known_keys: DataFram
     return decided.select(*POSITION, *CLAIMS.names, outcome.alias("outcome"), "reasons")
 
 
-def _known_keys(spark: SparkSession, work: str, batch_id: int) -> DataFrame:
-    known = spark.read.parquet(f"{work}/stored_keys")
-    batches = f"{work}/batches"
-    if _exists(batches):
-        earlier = (
-            spark.read.option("basePath", batches)
-            .parquet(batches)
-            .where((F.col("batch") < batch_id) & (F.col("outcome") == "inserted"))
+def _known_keys(spark: SparkSession, database: str, work: str, batch_id: int) -> DataFrame:
+    """Claim ids already taken before batch ``batch_id``.
+
+    That is every stored claim, except the keys an interrupted earlier
+    attempt of this same batch may already have appended. Those are read
+    from that attempt's decisions and materialised before the decisions
+    are rewritten.
+    """
+    keys = spark.table(store.qualified(database, "claims")).select("claim_id")
+    previous = f"{work}/batches/batch={batch_id}"
+    if _exists(previous):
+        checkpoint_root(spark)
+        own = (
+            spark.read.parquet(previous)
+            .where(F.col("outcome") == "inserted")
             .select("claim_id")
+            .checkpoint(eager=True)
         )
-        known = known.unionByName(earlier)
-    return known
+        keys = keys.join(own, "claim_id", "left_anti")
+    return keys
 
 
 def _process(database: str, work: str):
@@ -98,7 +106,7 @@ def _process(database: str, work: str):
             "receivers": spark.table(store.qualified(database, "receivers")),
         }
         target = f"{work}/batches/batch={batch_id}"
-        decide(batch, parents, _known_keys(spark, work, batch_id)).write.mode("overwrite").parquet(target)
+        decide(batch, parents, _known_keys(spark, database, work, batch_id)).write.mode("overwrite").parquet(target)
         decided = spark.read.parquet(target)
         decided.where(F.col("outcome") == "quarantined").write.mode("overwrite").parquet(
             f"{work}/quarantine/batch={batch_id}"
@@ -120,14 +128,11 @@ def start_intake(
 ):
     """Start the intake stream over sheet files under ``source``.
 
-    ``work`` holds the stream checkpoint, the captured stored keys, every
-    batch's decisions and the quarantine. Restarting with the same ``work``
+    ``work`` holds the stream checkpoint, every batch's decisions and the
+    quarantine. Restarting with the same ``work``
     resumes after the last committed batch. ``files_per_batch`` caps how
     many new sheet files one micro-batch takes (all new files by default).
     """
-    keys = f"{work}/stored_keys"
-    if not _exists(f"{keys}/_SUCCESS"):
-        spark.table(store.qualified(database, "claims")).select("claim_id").write.mode("overwrite").parquet(keys)
     reader = spark.readStream.schema(CLAIMS.raw_struct.add("note", "string"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

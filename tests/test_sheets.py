@@ -106,16 +106,30 @@ def test_insert_ignore_stored_wins(spark):
     assert [(r[0], r[3], r[6], r[7]) for r in got] == [(10, "First", "a", 7)]
 
 
-def test_validate_batch_rules(spark, sf01):
-    stored = Tables.read(spark, sf01)
-    sheets = read_sheets(spark, sf01)
-    v = validate.validate_batch(sheets, stored)
-    counts = {r["rule"]: r["count"] for r in v.groupBy("rule").count().collect()}
-    assert set(counts) <= {"missing", "type", "length", "check", "key_repeated", "key_stored", "foreign_key"}
-    assert counts["missing"] == validate.null_violations(sheets).count()
-    assert counts["length"] == validate.length_violations(sheets).count()
-    assert counts["foreign_key"] == validate.foreign_key_violations(sheets, stored).count()
-    assert v.count() == v.distinct().count()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_validate_batch_is_the_union_of_finders(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    stored = Tables.read(spark, path)
+    sheets = read_sheets(spark, path)
+    cols = ["table_name", "_file", "_row", "column"]
+    keys = {t: SPECS[t].key for t in SPECS}
+    expected = set()
+    for df, rule in (
+        (validate.null_violations(sheets), "missing"),
+        (validate.type_violations(sheets), "type"),
+        (validate.length_violations(sheets), "length"),
+        (validate.check_violations(sheets), "check"),
+        (validate.foreign_key_violations(sheets, stored), "foreign_key"),
+    ):
+        expected |= {(*r, rule) for r in rows(df.select(*cols))}
+    for t, f, r, rule in rows(validate.primary_key_violations(sheets, stored)):
+        if rule != "null":
+            expected.add((t, f, r, keys[t], f"key_{rule}"))
+    got = rows(validate.validate_batch(sheets, stored))
+    assert len(got) == len(set(got))
+    assert set(got) == expected
 
 
 CASES = [

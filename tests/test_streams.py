@@ -132,3 +132,29 @@ def test_intake_matches_brute_force(spark, data_root):
     assert got == expected
     added = Tables.from_catalog(spark, name).claims.count() - t.claims.count()
     assert added == sum(v == "inserted" for v in expected.values())
+
+
+def test_replayed_batch_decides_the_same(spark):
+    """A batch run twice (as after a crash before its commit) neither repeats nor changes rows."""
+    name = f"intake_{uuid.uuid4().hex[:8]}"
+    store.ensure_database(spark, name, scratch_path(spark, name))
+    store.ensure_tables(spark, name)
+    for table in TABLE_ORDER:
+        store.append_rows(make_table(spark, table, GOLDEN[table]), name, table)
+    batch = raw(
+        spark,
+        [
+            ("d1.xlsx", 2, "10", "1", "1", "Completed", "2025-12-01 10:00", "2", None),
+            ("d1.xlsx", 3, "10", "2", "2", "Pending", "2025-12-01 11:00", "3", None),
+            ("d1.xlsx", 4, "11", "2", "2", "Pending", "2025-12-01 11:00", "0", None),
+        ],
+    )
+    work = scratch_path(spark, "intake-work")
+    process = claims_intake._process(name, work)
+    process(batch, 0)
+    first = sorted(rows(claims_intake.intake_outcomes(spark, work)))
+    process(batch, 0)
+    second = sorted(rows(claims_intake.intake_outcomes(spark, work)))
+    assert first == second == [("d1.xlsx", 2, "inserted"), ("d1.xlsx", 3, "skipped"), ("d1.xlsx", 4, "quarantined")]
+    spark.catalog.refreshTable(f"{name}.claims")
+    assert Tables.from_catalog(spark, name).claims.count() == 6
