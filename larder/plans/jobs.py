@@ -9,10 +9,12 @@ the session's checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import clean, insert, validate
-from larder.plans import catalog, lookups, reports, scorecards
+from larder.plans import catalog, insights, lookups, reports, scorecards
 from larder.schema import SPECS, Tables, read_sheets, read_table
 from larder.session import scratch_path
 from larder.sources import jdbc, store
@@ -289,7 +291,7 @@ def validate_batch(spark, path):
 
 def jdbc_round_trip(spark, path):
     """Append claims to an embedded in-memory database and read them back by key ranges."""
-    url = jdbc.embedded_url(f"claims_{scratch_path(spark, 'jdbc').rsplit('-', 1)[-1]}")
+    url = jdbc.embedded_url(f"claims_{uuid.uuid4().hex[:12]}")
     return jdbc.round_trip(read_table(spark, path, "claims"), url, "claims", SPECS["claims"])
 
 
@@ -298,3 +300,18 @@ def _new_database(spark: SparkSession, name: str) -> str:
     database = f"larder_{name}_{location.rsplit('-', 1)[-1]}"
     store.ensure_database(spark, database, location)
     return database
+
+
+# ------------------------------------------------------------ insights
+
+
+def claim_fill_rate(spark, path):
+    return insights.claim_fill_rate(_tables(spark, path))
+
+
+def monthly_claims_by_receiver_type(spark, path):
+    return insights.monthly_claims_by_receiver_type(_tables(spark, path))
+
+
+def expiring_unclaimed(spark, path):
+    return insights.expiring_unclaimed(_tables(spark, path))
