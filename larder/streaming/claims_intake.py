@@ -22,24 +22,18 @@ Results therefore do not depend on batch boundaries or restarts.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.cells import text_too_long
 from larder.operators.clean import POSITION, text_column, typed_cells
 from larder.schema import SPECS
-from larder.session import checkpoint_root
+from larder.session import checkpoint_root, path_exists
 from larder.sources import store
 
 CLAIMS = SPECS["claims"]
 
 
-def _exists(path: str) -> bool:
-    return os.path.exists(path.removeprefix("file:"))
-
-
 def decide(batch: DataFrame, parents: dict[str, DataFrame], known_keys: DataFrame) -> DataFrame:
     """Outcome and reasons for every raw row of one batch.
 
@@ -86,7 +80,7 @@ def _known_keys(spark: SparkSession, database: str, work: str, batch_id: int) ->
     """
     keys = spark.table(store.qualified(database, "claims")).select("claim_id")
     previous = f"{work}/batches/batch={batch_id}"
-    if _exists(previous):
+    if path_exists(spark, previous):
         checkpoint_root(spark)
         own = (
             spark.read.parquet(previous)
