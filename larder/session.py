@@ -44,6 +44,22 @@ def local_session(cores: int = 8, app: str = "larder") -> SparkSession:
     return spark
 
 
+# Settings for a large cluster: many shuffle partitions that adaptive
+# execution coalesces to about 256 MB each, skewed partitions split, input
+# splits of 256 MB, and broadcasts only of sides measured below 64 MB.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
+}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, creating a private one only if unset."""
     root = spark.conf.get(CHECKPOINT_KEY, None)

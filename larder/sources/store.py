@@ -29,11 +29,25 @@ def qualified(database: str, table: str) -> str:
     return f"{database}.{table}"
 
 
-def create_table(spark: SparkSession, database: str, spec: TableSpec) -> None:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, spec.name)} ({spec.ddl}) USING parquet")
+# Tables whose rows are co-located by a join key when the store is bucketed:
+# claims and listings meet on listing_id in most reports.
+BUCKET_KEYS = {"claims": "listing_id", "food_listings": "listing_id"}
 
 
-def ensure_tables(spark: SparkSession, database: str) -> list[str]:
+def create_table(spark: SparkSession, database: str, spec: TableSpec, buckets: int | None = None) -> None:
+    """Create one table if absent.
+
+    With ``buckets``, claims and listings are stored bucketed by listing_id,
+    so the per-listing aggregation of claims and the claims-listings join
+    read co-located files and shuffle neither side.
+    """
+    clustered = ""
+    if buckets and spec.name in BUCKET_KEYS:
+        clustered = f" CLUSTERED BY ({BUCKET_KEYS[spec.name]}) INTO {int(buckets)} BUCKETS"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, spec.name)} ({spec.ddl}) USING parquet{clustered}")
+
+
+def ensure_tables(spark: SparkSession, database: str, buckets: int | None = None) -> list[str]:
     """Create whichever of the four tables is missing; existing rows are kept.
 
     Returns the names of the tables created.
@@ -41,17 +55,17 @@ def ensure_tables(spark: SparkSession, database: str) -> list[str]:
     created = []
     for name in TABLE_ORDER:
         if not spark.catalog.tableExists(qualified(database, name)):
-            create_table(spark, database, SPECS[name])
+            create_table(spark, database, SPECS[name], buckets)
             created.append(name)
     return created
 
 
-def reset_tables(spark: SparkSession, database: str) -> None:
+def reset_tables(spark: SparkSession, database: str, buckets: int | None = None) -> None:
     """Drop the four tables, children first, and recreate them empty."""
     for name in reversed(TABLE_ORDER):
         spark.sql(f"DROP TABLE IF EXISTS {qualified(database, name)}")
     for name in TABLE_ORDER:
-        create_table(spark, database, SPECS[name])
+        create_table(spark, database, SPECS[name], buckets)
 
 
 def conform_to(df: DataFrame, spec: TableSpec) -> DataFrame:
