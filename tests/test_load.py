@@ -189,3 +189,23 @@ def test_add_then_delete_restores(spark):
     removals = spark.createDataFrame([(added[0]["listing_id"],)], "listing_id bigint")
     listings.apply_deletions(spark, db, removals).collect()
     assert sorted(rows(Tables.from_catalog(spark, db).food_listings)) == before
+
+
+def test_load_from_workbooks(spark):
+    from larder.sources import workbook
+
+    db = database(spark, GOLDEN)
+    root = scratch_path(spark, "sheets")
+    sheets = good_sheets(spark)
+    folders = {}
+    for table, df in sheets.items():
+        folders[table] = f"{root}/{table}"
+        workbook.write_workbooks(df, folders[table])
+    # A second providers workbook lacking the contact column makes the table skip.
+    short = sheet(spark, "providers", [("q.xlsx", 2, "12", "X", "Bakery", "1 St", "Pune", "5")]).drop("contact")
+    workbook.write_workbooks(short, folders["providers"])
+    got = status(load.load_workbooks(spark, db, folders))
+    assert got["providers"] == ("skipped", 0, 0)
+    assert got["receivers"] == ("loaded", 1, 1)
+    # The listing names provider 10, which stays unknown because providers were skipped.
+    assert got["food_listings"] == ("failed", 2, 0)
