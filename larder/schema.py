@@ -169,17 +169,21 @@ class Tables:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Tables:
-        """Read ``<path>/<table>.parquet`` for each stored table."""
-        return cls(**{name: read_table(spark, path, name) for name in TABLE_ORDER})
+        """Read ``<path>/<table>.parquet`` for each stored table, with its fixed schema.
+
+        Declaring the schema spares the footer reads of schema inference.
+        """
+        return cls(**{name: read_table(spark, path, name, SPECS[name].struct) for name in TABLE_ORDER})
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Tables:
         return cls(**{name: spark.table(f"{database}.{name}") for name in TABLE_ORDER})
 
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one table stored as ``<path>/<name>.parquet``."""
-    return spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, path: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read one table stored as ``<path>/<name>.parquet``, inferring its schema unless given."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{path.rstrip('/')}/{name}.parquet")
 
 
 def read_sheets(spark: SparkSession, path: str) -> dict[str, DataFrame]:
