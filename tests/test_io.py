@@ -80,3 +80,11 @@ def test_jdbc_round_trip(spark):
     back = jdbc.round_trip(df, url, "claims", SPECS["claims"], partitions=3)
     assert back.rdd.getNumPartitions() == 3
     assert sorted(rows(back), key=lambda r: r[0]) == data
+
+
+def test_jdbc_query_read(spark):
+    df = spark.createDataFrame([(1, 10, 100, "a", None, 3), (2, 11, 100, "b", None, 4)], SPECS["claims"].struct)
+    url = jdbc.embedded_url("q" + os.urandom(4).hex())
+    jdbc.write_jdbc(df, url, "claims")
+    back = jdbc.read_jdbc(spark, url, '(SELECT SUM("quantity") AS total FROM claims) AS q')
+    assert rows(back) == [(7,)]

@@ -185,3 +185,9 @@ def test_matches_duckdb(spark, data_root, folder, name, fn, sql):
         measure = [r[1] for r in got]
         assert measure == [r[1] for r in expected]
     assert same(got, expected)
+
+
+def test_type_and_provider_totals_equal_total_available(golden):
+    total = rows(reports.total_available(golden))[0][0]
+    assert sum(r[1] for r in rows(reports.quantity_by_provider_type(golden))) == total
+    assert sum(r[1] for r in rows(reports.donated_by_provider(golden))) == total
