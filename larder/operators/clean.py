@@ -142,11 +142,6 @@ def typed_cells(df: DataFrame, spec: TableSpec) -> DataFrame:
     return typed.select(*POSITION, *spec.names, failed.alias("failed"), *texts)
 
 
-def converted_columns(spec: TableSpec) -> list:
-    """Expressions converting each conformed text column to its stored type."""
-    return [convert(c.name, c.kind).alias(c.name) for c in spec.columns]
-
-
 def coerce_types(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Cells converted to the stored types, plus ``failed``: columns that would not convert.
 

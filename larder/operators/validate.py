@@ -20,7 +20,6 @@ from larder.operators.clean import POSITION, conform_columns, text_column, typed
 from larder.schema import SPECS, TABLE_ORDER, Tables, TableSpec
 
 CELL_COLUMNS = ("table_name", "_file", "_row", "column")
-KEY_COLUMNS = ("table_name", "_file", "_row", "rule")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
