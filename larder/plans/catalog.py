@@ -8,6 +8,7 @@ caller passes keyword arguments.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -75,21 +76,29 @@ def report_table(database: str, name: str) -> str:
     return f"{database}.report_{name}"
 
 
-def refresh_report_tables(t: Tables, database: str, params: Mapping[str, dict] | None = None) -> DataFrame:
+def refresh_report_tables(
+    t: Tables, database: str, params: Mapping[str, dict] | None = None, parallel: int = 4
+) -> DataFrame:
     """Write every catalog report as its own table, replacing earlier contents.
 
-    Each report is one Spark job writing ``<database>.report_<name>``; the
-    row count is read back from the written table, so it is what was stored.
-    Returns ``report_name, row_count``, one row per report.
+    Each report is one Spark job writing ``<database>.report_<name>``; up to
+    ``parallel`` of them run at once from driver threads, so small reports
+    fill the cluster while large ones run. The row count is read back from
+    the written table, so it is what was stored. Returns ``report_name,
+    row_count``, one row per report, in catalog order.
     """
     spark = t.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     params = params or {}
-    counts = []
-    for name, fn in REPORTS.items():
+
+    def refresh(item: tuple[str, Callable[..., DataFrame]]) -> tuple[str, int]:
+        name, fn = item
         table = report_table(database, name)
         fn(t, **params.get(name, {})).write.mode("overwrite").format("parquet").saveAsTable(table)
-        counts.append((name, spark.table(table).count()))
+        return name, spark.table(table).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(refresh, REPORTS.items()))
     return spark.createDataFrame(counts, REFRESH_SCHEMA)
 
 
