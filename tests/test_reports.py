@@ -191,3 +191,21 @@ def test_type_and_provider_totals_equal_total_available(golden):
     total = rows(reports.total_available(golden))[0][0]
     assert sum(r[1] for r in rows(reports.quantity_by_provider_type(golden))) == total
     assert sum(r[1] for r in rows(reports.donated_by_provider(golden))) == total
+
+
+def test_refresh_report_tables(spark, golden):
+    import uuid
+
+    from larder.session import scratch_path
+    from larder.sources import store
+
+    name = f"reports_{uuid.uuid4().hex[:8]}"
+    store.ensure_database(spark, name, scratch_path(spark, name))
+    counts = dict(rows(catalog.refresh_report_tables(golden, name)))
+    assert list(counts) == list(catalog.REPORTS)
+    for report, expected in EXPECTED.items():
+        if report in counts:
+            assert counts[report] == len(expected[1])
+            assert spark.table(f"{name}.report_{report}").count() == len(expected[1])
+    again = dict(rows(catalog.refresh_report_tables(golden, name)))
+    assert again == counts
