@@ -61,23 +61,30 @@ CLUSTER_SETTINGS = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, creating a private one only if unset."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    """Address of the shared folder for intermediate data.
+
+    The setting ``spark.checkpoint.dir`` names it; a folder given through
+    ``setCheckpointDir`` comes second. Only a session with neither, as in
+    local tests, gets a private folder.
+    """
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="larder-checkpoint-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="larder-checkpoint-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The JVM path and file system behind an address."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path under the checkpoint folder for one run's output."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    """A new, empty folder under the checkpoint folder for one run's output."""
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    target, fs = hadoop_path(spark, path)
+    fs.mkdirs(target)
     return path
 
 
@@ -116,7 +123,5 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     Works for any store the cluster can read (local, HDFS, object stores),
     not only paths mounted on the driver.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    target, fs = hadoop_path(spark, path)
+    return bool(fs.exists(target))
