@@ -8,8 +8,9 @@ How links are found:
 
 1. Shingles get one global order, rare ones first (by the document counts of a
    fixed number of hash slots). Two linked documents must then share a shingle
-   within the first ``size - ceil(p * size) + 1`` of each (the prefix), so only
-   prefixes enter the inverted lists.
+   within the first ``size - ceil(p * size) + 1`` of each (the prefix), and ``k``
+   shingles if both prefixes are ``k - 1`` longer. Only prefixes enter the
+   inverted lists, and documents that share fewer shingles there are not compared.
 2. Each document is compared with the document it meets first in most lists.
    This links most copies at a cost that is linear in their number.
 3. What may still link across the groups so far is settled by T-occurrence
@@ -32,12 +33,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import texthash
+from larder.llm.bitmaps import bitmap, may_hold
 from larder.llm.graph import Workspace, components
 from larder.session import ship_package
 
 ORDER_SLOTS = 1 << 18
 SHARD_DOCS = 512
 SHARD_QUERIES = 2048
+SHINGLES_PER_SHARED = 32
 
 
 def required_overlap(a, b, percent: int):
@@ -46,8 +49,8 @@ def required_overlap(a, b, percent: int):
 
 
 def prefix_length(size, percent: int):
-    """How many of a set's first shingles must hold one shared with any linked set."""
-    return size - (percent * size + 99) // 100 + 1
+    """How many of a set's first shingles must hold ``1 + size // 32`` of those shared with a larger linked set."""
+    return np.minimum(size, size - (percent * size + 99) // 100 + 1 + size // SHINGLES_PER_SHARED)
 
 
 def document_class(hashes: np.ndarray) -> int:
@@ -103,12 +106,28 @@ def _prefixes(slot_counts, percent: int):
     return run
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's sorted shingle set as little-endian 64-bit values."""
-    for batch in batches:
-        for first, values, begins in texthash.text_shingle_sets(batch.column(1)):
-            packed = [values[a:b].tobytes() for a, b in zip(begins[:-1], begins[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(packed)), pa.array(packed, pa.binary())], names=["id", "shingles"])
+def _sets(wanted):
+    """Task function: the sorted shingle set, as packed 64-bit values, of documents that may be wanted."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = wanted.value
+        for batch in batches:
+            batch = batch.filter(pa.array(may_hold(bits, batch.column(0).to_numpy())))
+            for first, values, begins in texthash.text_shingle_sets(batch.column(1)):
+                packed = [values[a:b].tobytes() for a, b in zip(begins[:-1], begins[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(packed)), pa.array(packed, pa.binary())], names=["id", "shingles"])
+
+    return run
+
+
+def shingle_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Sets of the documents named in ``ids`` (one column, ``id``), one row per id.
+
+    A bitmap of fixed size tells the scan which texts to leave out, so that
+    only sets, never texts, are shuffled for the join that follows.
+    """
+    wanted = texts.sparkSession.sparkContext.broadcast(bitmap(ids))
+    return texts.mapInArrow(_sets(wanted), "id long, shingles binary").join(ids.distinct(), "id", "left_semi").dropDuplicates(["id"])
 
 
 def _linked(percent: int):
@@ -225,23 +244,20 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     met = work.store(met, "lists")
 
     # The document met first in most lists leads; most near copies link with it.
-    votes = met.groupBy("id", "leader").agg(F.count("*").alias("k"))
-    led = votes.groupBy("id").agg(F.max_by("leader", F.struct("k", -F.col("leader"))).alias("leader"))
-    led = work.store(led, "leaders")
-    involved = led.select("id").unionAll(led.select(F.col("leader").alias("id"))).distinct()
-    sets = work.store(texts.join(involved, "id", "left_semi").mapInArrow(_sets, "id long, shingles binary"), "sets")
-    sets = sets.dropDuplicates(["id"])
-
+    votes = met.where("id != leader").groupBy("id", "n", "leader").agg(F.count("*").alias("k"))
+    votes = votes.where(F.col("k") * 2 * SHINGLES_PER_SHARED >= F.col("n"))
+    led = work.store(votes.groupBy("id").agg(F.max_by("leader", F.struct("k", -F.col("leader"))).alias("leader")), "leaders")
+    sets = work.store(shingle_sets(texts, led.select("id").unionAll(led.select(F.col("leader").alias("id")))), "sets")
     pairs = (
-        led.where("id != leader")
-        .join(sets.withColumnRenamed("shingles", "x"), "id")
+        led.join(sets.withColumnRenamed("shingles", "x"), "id")
         .join(sets.select(F.col("id").alias("leader"), F.col("shingles").alias("y")), "leader")
         .select(F.col("id").alias("a"), F.col("leader").alias("b"), "x", "y")
     )
     links = work.store(pairs.mapInArrow(_linked(percent), "a long, b long"), "links")
+    work.drop(sets)
     groups = components(spark, links)
 
-    rest = _remaining_links(work, met, led, sets, groups, percent)
+    rest = _remaining_links(work, texts, met, led, groups, percent)
     joined = components(spark, copies.unionAll(links).unionAll(rest))
     return (
         sizes.join(joined, sizes["id"] == joined["node"], "left")
@@ -249,14 +265,15 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
-def _remaining_links(work: Workspace, met: DataFrame, led: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _remaining_links(work: Workspace, texts: DataFrame, met: DataFrame, led: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links between different groups, by searching every shard that may hold one.
 
     Of two groups that share a list, the smaller one's documents ask and the
     larger one's are indexed. Documents with the same leader share shards, and
     large shards and long query lists are split, so that no task has them all.
     """
-    labelled = led.join(groups.select(F.col("node").alias("id"), F.col("component").alias("grp")), "id", "left")
+    labelled = met.select("id").distinct().join(led, "id", "left").withColumn("leader", F.coalesce("leader", "id"))
+    labelled = labelled.join(groups.select(F.col("node").alias("id"), F.col("component").alias("grp")), "id", "left")
     labelled = labelled.withColumn("grp", F.coalesce("grp", "id"))
     weight = labelled.groupBy("grp").agg(F.count("*").alias("members"))
     crowd = labelled.groupBy("leader").agg(F.count("*").alias("followers"))
@@ -274,12 +291,15 @@ def _remaining_links(work: Workspace, met: DataFrame, led: DataFrame, sets: Data
         .join(tops, "shingle")
         .where(F.col("top") > F.col("rank"))
         .where((100 * F.col("most") >= percent * F.col("n")) & (percent * F.col("least") <= 100 * F.col("n")))
+        .groupBy("id", "grp", "shard", "n")
+        .agg(F.count("*").alias("k"))
+        .where(F.col("k") > F.floor(percent * F.col("n") / (100 * SHINGLES_PER_SHARED)))
         .select("id", "grp", "shard")
-        .distinct()
     )
     asking = work.store(asking, "queries")
     load = asking.groupBy("shard").agg(F.ceil(F.count("*") / SHARD_QUERIES).alias("parts"))
     indexed = placed.join(load, "shard").select("id", "grp", "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(False).alias("asks"))
     queries = asking.join(load, "shard").select("id", "grp", "shard", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"), F.lit(True).alias("asks"))
-    rows = indexed.unionAll(queries).join(sets, "id")
+    rows = work.store(indexed.unionAll(queries), "searches")
+    rows = rows.join(shingle_sets(texts, rows.select("id")), "id")
     return work.store(rows.groupBy("shard", "part").applyInPandas(_search_shard(percent), "a long, b long"), "more-links")

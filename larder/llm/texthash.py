@@ -127,8 +127,14 @@ def text_shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[tuple[int, np.
             yield first, *sorted_sets(*shingles(*word_hashes(data, offsets), size))
 
 
+def code_points(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A block's characters in lower case as numbers, and where each row's begin."""
+    rows = [data[a:b].tobytes().decode("utf-8", "replace").lower() for a, b in zip(offsets[:-1], offsets[1:])]
+    return np.frombuffer("".join(rows).encode("utf-32-le", "replace"), "<u4"), np.r_[0, np.cumsum([len(row) for row in rows], dtype=np.int64)]
+
+
 def ngram_slots(data: np.ndarray, offsets: np.ndarray, sizes: tuple[int, ...], slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed byte n-grams of a block: each n-gram's slot and its row, for every size in turn.
+    """Hashed n-grams of a block's bytes or characters: each n-gram's slot and its row, for every size in turn.
 
     N-grams never cross from one row to the next. ``slots`` is a power of two.
     """
@@ -142,7 +148,7 @@ def ngram_slots(data: np.ndarray, offsets: np.ndarray, sizes: tuple[int, ...], s
             n = len(data) - size + 1
             h = np.full(n, size, dtype=np.uint64)
             for k in range(size):
-                h = h * np.uint64(257) + data[k : n + k]
+                h = h * np.uint64(0x100000001B3) + data[k : n + k]
             inside = row[:n] == row[size - 1 :]
             found.append(((h * np.uint64(_BASE)) >> shift).astype(np.int64)[inside])
             rows.append(row[:n][inside])
