@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -11,10 +10,6 @@ from larder.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=8, app="larder-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="larder-test-checkpoint-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
     yield session
     session.stop()
 
