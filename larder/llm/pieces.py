@@ -8,7 +8,7 @@ Texts with other white space, or with special tokens, are encoded whole.
 
 from __future__ import annotations
 
-MOST_PIECES = 400_000
+MOST_PIECES = 1_000_000
 
 
 class PieceEncoder:
@@ -18,6 +18,8 @@ class PieceEncoder:
     is emptied when full; that changes speed only.
     """
 
+    most_pieces = MOST_PIECES
+
     def __init__(self, special: list[str]):
         self.special = special
         self.known: dict[str, bytes] = {}
@@ -31,7 +33,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids per text; NULL counts as empty."""
-        if len(self.known) > MOST_PIECES:
+        if len(self.known) > self.most_pieces:
             self.known.clear()
         cut = [self.cut(text or "") for text in texts]
         missing = list({piece for pieces in cut if pieces for piece in pieces if piece not in self.known})

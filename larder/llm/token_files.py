@@ -26,7 +26,12 @@ TEXTS_AT_ONCE = 256
 
 
 class LibraryEncoder(PieceEncoder):
-    """Piece encoding by the tokenizers library."""
+    """Piece encoding by the tokenizers library.
+
+    Fewer pieces are remembered here, as sorting and writing files need memory too.
+    """
+
+    most_pieces = 600_000
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
