@@ -7,7 +7,7 @@ holds enough of its shingles exactly. The number of bands follows from the
 smallest similarity that a window with a notice can have to its template, so that a
 notice is retrieved with probability 0.999.
 
-Only documents with an anchor word go that far: each template has a small set of
+Only windows with an anchor word go that far: each template has a small set of
 words of which any sufficient copy must hold at least one.
 """
 
@@ -65,6 +65,11 @@ def _shingles(words: Column) -> Column:
     return F.array_distinct(pairs)
 
 
+def _windows(words: Column, begins: Column, size: int) -> Column:
+    """Runs of ``size`` words with their first positions; each window carries its own words only."""
+    return F.transform(begins, lambda at: F.struct(at.alias("word"), F.slice(words, at + 1, size).alias("words")))
+
+
 def _signature(shingles: Column, bands: int) -> Column:
     """The smallest hash of the shingles under each band's own hash function."""
 
@@ -88,7 +93,8 @@ def license_notices(
     to be sent to all tasks.
     """
     known = [(name, template_words(text)) for name, texts in (notices or NOTICES).items() for text in texts]
-    anchor = "|".join(sorted({word for _, words in known for word in anchors(words, containment)}))
+    anchor_words = sorted({word for _, words in known for word in anchors(words, containment)})
+    anchor = f"(?<![a-z0-9])(?:{'|'.join(anchor_words)})(?![a-z0-9])"
     found = None
     # Windows come in sizes; each serves templates of half to all of the room it leaves beside its step.
     sizes = sorted({1 << (len(words) - 1).bit_length() for _, words in known})
@@ -101,10 +107,10 @@ def license_notices(
         templates = docs.sparkSession.createDataFrame(served, "license string, notice string")
         templates = templates.select("license", _shingles(F.split("notice", " ")).alias("notice"))
         templates = templates.select("license", "notice", F.posexplode(_signature(F.col("notice"), bands)).alias("band", "value"))
-        windows = texts.where(F.size("words") > 1).select(
-            "id", "words", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1 - step, F.lit(0)), F.lit(step))).alias("word")
-        )
-        windows = windows.select("id", "word", _shingles(F.slice("words", F.col("word") + 1, window)).alias("shingles"))
+        begins = F.sequence(F.lit(0), F.greatest(F.size("words") - 1 - step, F.lit(0)), F.lit(step))
+        windows = texts.select("id", F.explode(_windows(F.col("words"), begins, window)).alias("w"))
+        windows = windows.where((F.size("w.words") > 1) & F.arrays_overlap("w.words", F.array(*map(F.lit, anchor_words))))
+        windows = windows.select("id", "w.word", _shingles(F.col("w.words")).alias("shingles"))
         signed = windows.select("id", "word", "shingles", F.posexplode(_signature(F.col("shingles"), bands)).alias("band", "value"))
         held = F.size(F.array_intersect("notice", "shingles")) / F.size("notice")
         part = signed.join(F.broadcast(templates), ["band", "value"]).select("id", "license", held.alias("containment"), "word")
