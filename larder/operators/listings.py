@@ -21,6 +21,9 @@ from larder.schema import SPECS, Tables
 FOOD_TYPES = ("Vegetarian", "Non-Vegetarian", "Vegan")
 MEAL_TYPES = ("Breakfast", "Lunch", "Dinner", "Snacks")
 
+# Names that the listings table's new and old version have during a rewrite.
+FRESH, OLD = "_food_listings_new", "_food_listings_old"
+
 
 @dataclass
 class Change:
@@ -134,24 +137,33 @@ def delete_listings(t: Tables, removals: DataFrame) -> Change:
     return Change(outcomes, survivors)
 
 
-def apply_deletions(spark: SparkSession, database: str, removals: DataFrame, staging: str | None = None) -> DataFrame:
+def restore_listings(spark: SparkSession, database: str) -> None:
+    """Undo a listings rewrite that stopped half way; without one, do nothing."""
+    live, fresh, old = (store.qualified(database, name) for name in ("food_listings", FRESH, OLD))
+    if spark.catalog.tableExists(old):
+        if spark.catalog.tableExists(live):
+            spark.sql(f"DROP TABLE {old}")
+        else:
+            spark.sql(f"ALTER TABLE {old} RENAME TO {live}")
+    spark.sql(f"DROP TABLE IF EXISTS {fresh}")
+
+
+def apply_deletions(spark: SparkSession, database: str, removals: DataFrame) -> DataFrame:
     """Delete listings from ``database.food_listings``; returns the outcomes.
 
-    Parquet tables cannot delete rows in place, so the survivors are written
-    to a staging table first and the listings table is then overwritten from
-    that copy. Until the overwrite has succeeded the staging table holds every
-    surviving row; it is dropped only afterwards.
+    Parquet tables cannot delete rows in place. The survivors are written to a
+    new table, the old table is renamed aside, the new one takes its name, and
+    only then does the old one go. Stopped at any point, a rerun first restores
+    a whole table and then starts again.
     """
-    t = store.stored_tables(spark, database)
-    change = delete_listings(t, removals)
+    restore_listings(spark, database)
+    change = delete_listings(store.stored_tables(spark, database), removals)
     checkpoint_root(spark)
     outcomes = change.outcomes.checkpoint(eager=True)
-    staging = staging or store.qualified(database, "_food_listings_rewrite")
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    change.rows.write.format("parquet").saveAsTable(staging)
-    expected = spark.table(staging).count()
-    spark.table(staging).write.insertInto(store.qualified(database, "food_listings"), overwrite=True)
-    if spark.table(store.qualified(database, "food_listings")).count() != expected:
-        raise RuntimeError(f"listings rewrite incomplete; surviving rows are kept in {staging}")
-    spark.sql(f"DROP TABLE {staging}")
+    live, fresh, old = (store.qualified(database, name) for name in ("food_listings", FRESH, OLD))
+    spark.sql(f"CREATE TABLE {fresh} LIKE {live}")
+    store.append_rows(change.rows, database, "food_listings", into=FRESH)
+    spark.sql(f"ALTER TABLE {live} RENAME TO {old}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {live}")
+    spark.sql(f"DROP TABLE {old}")
     return outcomes

@@ -73,13 +73,27 @@ def conform_to(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*[F.col(c).cast(spec.struct[c].dataType).alias(c) for c in spec.names])
 
 
-def append_rows(df: DataFrame, database: str, table: str) -> None:
+def bucket_count(spark: SparkSession, name: str) -> int:
+    """Buckets of a stored table; 0 if it is not bucketed."""
+    row = spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Num Buckets'").first()
+    return int(row["data_type"]) if row else 0
+
+
+def append_rows(df: DataFrame, database: str, table: str, into: str | None = None) -> None:
     """Append rows to a stored table, matching columns by name.
 
+    ``into`` names another table of the same columns to write to. Rows for a
+    bucketed table are first brought together by bucket, one file for each.
+
     One write job: output files are committed together when the job
     succeeds, so a retried task never leaves half a batch behind.
     """
-    conform_to(df, SPECS[table]).write.insertInto(qualified(database, table))
+    target = qualified(database, into or table)
+    rows = conform_to(df, SPECS[table])
+    buckets = bucket_count(df.sparkSession, target) if table in BUCKET_KEYS else 0
+    if buckets:
+        rows = rows.repartition(buckets, BUCKET_KEYS[table])
+    rows.write.insertInto(target)
 
 
 def stored_tables(spark: SparkSession, database: str) -> Tables:

@@ -209,3 +209,27 @@ def test_load_from_workbooks(spark):
     assert got["receivers"] == ("loaded", 1, 1)
     # The listing names provider 10, which stays unknown because providers were skipped.
     assert got["food_listings"] == ("failed", 2, 0)
+
+
+def test_stopped_listing_rewrites_lose_nothing(spark):
+    """A rewrite that stops before, between or after the renames is put right by the next run."""
+    for stop_at in ("RENAME TO {0}._food_listings_old", "RENAME TO {0}.food_listings", "DROP TABLE {0}._food_listings_old"):
+        name = database(spark, GOLDEN)
+        removals = spark.createDataFrame([(4,), (1,)], "listing_id long")
+
+        class Stopping:
+            """The session, failing at one statement."""
+
+            def __getattr__(self, attribute):
+                return getattr(spark, attribute)
+
+            def sql(self, statement):
+                if stop_at.format(name) in statement:
+                    raise InterruptedError(statement)
+                return spark.sql(statement)
+
+        with pytest.raises(InterruptedError):
+            listings.apply_deletions(Stopping(), name, removals)
+        listings.apply_deletions(spark, name, removals)
+        assert sorted(r[0] for r in spark.table(f"{name}.food_listings").select("listing_id").collect()) == [1, 2, 3]
+        assert not spark.catalog.tableExists(f"{name}._food_listings_old")
