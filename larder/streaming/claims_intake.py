@@ -13,11 +13,11 @@ outcome:
 
 Each micro-batch is decided with batch operators (map-side partial
 aggregation of the first row per key, joins against parents and known keys).
-The decisions of batch N are written to ``<work>/batches/batch=N`` before
-claims are appended. Known keys are the stored claims, minus whatever an
-interrupted earlier attempt of batch N appended, so a re-run of batch N
-decides exactly as before and its append skips keys already written.
-Results therefore do not depend on batch boundaries or restarts.
+The decisions of batch N are written to ``<work>/batches/batch=N`` before any
+of its claims are appended. Once that write has succeeded they are final: a
+re-run of the batch reuses them, and its append skips keys already written. A
+write that was interrupted is done again, as nothing was appended yet. Results
+therefore do not depend on batch boundaries or restarts.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from larder.functions.cells import text_too_long
 from larder.operators.clean import POSITION, text_column, typed_cells
 from larder.schema import SPECS
-from larder.session import checkpoint_root, path_exists
+from larder.session import path_exists
 from larder.sources import store
 
 CLAIMS = SPECS["claims"]
@@ -70,28 +70,6 @@ def decide(batch: DataFrame, parents: dict[str, DataFrame], known_keys: DataFram
     return decided.select(*POSITION, *CLAIMS.names, outcome.alias("outcome"), "reasons")
 
 
-def _known_keys(spark: SparkSession, database: str, work: str, batch_id: int) -> DataFrame:
-    """Claim ids already taken before batch ``batch_id``.
-
-    That is every stored claim, except the keys an interrupted earlier
-    attempt of this same batch may already have appended. Those are read
-    from that attempt's decisions and materialised before the decisions
-    are rewritten.
-    """
-    keys = spark.table(store.qualified(database, "claims")).select("claim_id")
-    previous = f"{work}/batches/batch={batch_id}"
-    if path_exists(spark, previous):
-        checkpoint_root(spark)
-        own = (
-            spark.read.parquet(previous)
-            .where(F.col("outcome") == "inserted")
-            .select("claim_id")
-            .checkpoint(eager=True)
-        )
-        keys = keys.join(own, "claim_id", "left_anti")
-    return keys
-
-
 def _process(database: str, work: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -100,13 +78,14 @@ def _process(database: str, work: str):
             "receivers": spark.table(store.qualified(database, "receivers")),
         }
         target = f"{work}/batches/batch={batch_id}"
-        decide(batch, parents, _known_keys(spark, database, work, batch_id)).write.mode("overwrite").parquet(target)
+        claims = spark.table(store.qualified(database, "claims")).select("claim_id")
+        if not path_exists(spark, f"{target}/_SUCCESS"):
+            decide(batch, parents, claims).write.mode("overwrite").parquet(target)
         decided = spark.read.parquet(target)
         decided.where(F.col("outcome") == "quarantined").write.mode("overwrite").parquet(
             f"{work}/quarantine/batch={batch_id}"
         )
         inserted = decided.where(F.col("outcome") == "inserted").select(*CLAIMS.names)
-        claims = spark.table(store.qualified(database, "claims")).select("claim_id")
         store.append_rows(inserted.join(claims, "claim_id", "left_anti"), database, "claims")
 
     return run

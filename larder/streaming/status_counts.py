@@ -31,20 +31,19 @@ def start_status_counts(
     spark: SparkSession,
     source: str,
     work: str,
-    file_pattern: str | None = None,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ):
-    """Start the streaming count over claim files in the folder ``source``.
+    """Start the streaming count over the claim files that ``source`` names.
 
-    ``file_pattern`` (a glob such as ``claims*.parquet``) selects files by
-    name. ``work`` holds the checkpoint and the published counts. With
-    ``available_now`` the query processes what is there, in batches of
-    ``files_per_batch`` files, and stops; otherwise it keeps running.
+    ``source`` is a folder or a pattern such as ``/data/claims*``. ``work``
+    holds the checkpoint and the published counts. With ``available_now`` the
+    query processes what is there and stops; otherwise it keeps running. A
+    batch takes all new files, or at most ``files_per_batch``.
     """
-    reader = spark.readStream.schema(SPECS["claims"].struct).option("maxFilesPerTrigger", files_per_batch)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
+    reader = spark.readStream.schema(SPECS["claims"].struct)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source)
     writer = (
         status_count_stream(stream)
@@ -56,8 +55,8 @@ def start_status_counts(
     return writer.start()
 
 
-def run_status_counts(spark: SparkSession, source: str, work: str, file_pattern: str | None = None) -> DataFrame:
+def run_status_counts(spark: SparkSession, source: str, work: str) -> DataFrame:
     """Run the count to the end of the available claims and return the counts."""
-    query = start_status_counts(spark, source, work, file_pattern)
+    query = start_status_counts(spark, source, work)
     query.awaitTermination()
     return spark.read.parquet(f"{work}/counts")
