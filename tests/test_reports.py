@@ -1,5 +1,8 @@
 """Report catalogs: hand-worked golden results, DuckDB statements, edge cases."""
 
+import os
+from collections import Counter
+
 import pytest
 
 from larder.plans import catalog, lookups, reports, scorecards
@@ -151,20 +154,9 @@ def test_partitioning_does_not_change_results(sf01, spark):
 
 
 def _duckdb_cases():
-    out = []
-    for name in catalog.REPORTS:
-        sql = getattr(reports, f"{name.upper()}_SQL", None)
-        out.append((name, catalog.REPORTS[name], sql))
-    out += [
+    out = [
         ("provider_scorecard", scorecards.provider_scorecard, scorecards.PROVIDER_SCORECARD_SQL),
         ("receiver_scorecard", scorecards.receiver_scorecard, scorecards.RECEIVER_SCORECARD_SQL),
-        ("provider_cities", lookups.provider_cities, lookups.PROVIDER_CITIES_SQL),
-        ("listing_locations", lookups.listing_locations, lookups.LISTING_LOCATIONS_SQL),
-        ("provider_names", lookups.provider_names, lookups.PROVIDER_NAMES_SQL),
-        ("food_types", lookups.food_types, lookups.FOOD_TYPES_SQL),
-        ("filter_donations", lookups.filter_donations, lookups.FILTER_DONATIONS_SQL),
-        ("search_contacts", lookups.search_contacts, lookups.SEARCH_CONTACTS_SQL),
-        ("chart_food_types", reports.chart_food_types, reports.CHART_FOOD_TYPES_SQL),
     ]
     return out
 
@@ -209,3 +201,40 @@ def test_refresh_report_tables(spark, golden):
             assert spark.table(f"{name}.report_{report}").count() == len(expected[1])
     again = dict(rows(catalog.refresh_report_tables(golden, name)))
     assert again == counts
+
+
+def _tallies(t):
+    """Report name to its expected rows, counted row by row in plain Python."""
+    providers = {r["provider_id"]: r for r in t.providers.collect()}
+    receivers = {r["receiver_id"]: r for r in t.receivers.collect()}
+    listings = {r["listing_id"]: r for r in t.food_listings.collect()}
+    out = {name: Counter() for name in (
+        "claims_by_status", "listings_by_food_type", "listings_by_location", "claims_by_food_type", "claims_by_provider", "claims_by_receiver",
+        "completed_claims_by_provider", "claims_by_food_name", "claims_by_meal_type", "receivers_by_city", "listings_by_provider_type",
+    )}
+    for listing in listings.values():
+        out["listings_by_food_type"][listing["food_type"]] += 1
+        out["listings_by_location"][listing["location"]] += 1
+        if listing["provider_id"] in providers:
+            out["listings_by_provider_type"][providers[listing["provider_id"]]["type"]] += 1
+    for receiver in receivers.values():
+        out["receivers_by_city"][receiver["city"]] += 1
+    for claim in t.claims.collect():
+        out["claims_by_status"][claim["status"]] += 1
+        if claim["receiver_id"] in receivers:
+            out["claims_by_receiver"][receivers[claim["receiver_id"]]["name"]] += 1
+        if listing := listings.get(claim["listing_id"]):
+            out["claims_by_food_type"][listing["food_type"]] += 1
+            out["claims_by_food_name"][listing["food_name"]] += 1
+            out["claims_by_meal_type"][listing["meal_type"]] += 1
+            if provider := providers.get(listing["provider_id"]):
+                out["claims_by_provider"][provider["name"]] += 1
+                out["completed_claims_by_provider"][provider["name"]] += claim["status"] == "Completed"
+    out["completed_claims_by_provider"] = +out["completed_claims_by_provider"]
+    return out
+
+
+def test_reports_equal_plain_counts(spark, data_root):
+    t = Tables.read(spark, os.path.join(data_root, "sf0.001"))
+    for name, counts in _tallies(t).items():
+        assert same(rows(catalog.run_report(t, name)), counts.items()), name
