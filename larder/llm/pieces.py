@@ -36,7 +36,7 @@ class PieceEncoder:
         if len(self.known) > self.most_pieces:
             self.known.clear()
         cut = [self.cut(text or "") for text in texts]
-        missing = list({piece for pieces in cut if pieces for piece in pieces if piece not in self.known})
+        missing = list(set().union(*filter(None, cut)).difference(self.known))
         self.known.update(zip(missing, self.encode_pieces(missing)))
         get = self.known.__getitem__
         # The newline put before the first piece is one token of four bytes.

@@ -23,6 +23,8 @@ from larder.session import ship_package
 
 FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 TEXTS_AT_ONCE = 256
+# The library slows down on longer strings.
+PIECES_AT_ONCE = 32
 
 
 class LibraryEncoder(PieceEncoder):
@@ -48,8 +50,8 @@ class LibraryEncoder(PieceEncoder):
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Many pieces go through one call, divided by a zero byte, which no merge rule contains."""
         packed = []
-        for i in range(0, len(pieces), 512):
-            some = pieces[i : i + 512]
+        for i in range(0, len(pieces), PIECES_AT_ONCE):
+            some = pieces[i : i + PIECES_AT_ONCE]
             joined = "\0".join(piece if piece.startswith("\n") else " " + piece for piece in some)
             ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
             ends = (np.flatnonzero(ids == self.divider[0]) * 4).tolist()
