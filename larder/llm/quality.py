@@ -28,6 +28,8 @@ SIZES = (1, 2, 3)
 MOST_TARGETS = 20_000
 BINS = 4096
 LENGTH = 300
+# Texts taken at once: n-gram arrays take some 100 times their size.
+BLOCK_BYTES = 1 << 17
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +46,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The task's n-gram counts per slot."""
     seen = np.zeros(SLOTS + 2, dtype=np.int64)
     for batch in batches:
-        for _, data, offsets in texthash.text_blocks(batch.column(0)):
+        for _, data, offsets in texthash.text_blocks(batch.column(0), BLOCK_BYTES):
             seen += np.bincount(features(data, offsets)[0], minlength=SLOTS + 2)
     used = np.flatnonzero(seen)
     yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(seen[used])], names=["slot", "n"])
@@ -75,7 +77,7 @@ def gumbel(ids: np.ndarray, seed: int) -> np.ndarray:
 
 def _weights(texts: pa.Array, ratio: np.ndarray) -> np.ndarray:
     out = np.zeros(len(texts))
-    for first, data, offsets in texthash.text_blocks(texts):
+    for first, data, offsets in texthash.text_blocks(texts, BLOCK_BYTES):
         slots, rows = features(data, offsets)
         n = len(offsets) - 1
         out[first : first + n] = np.bincount(rows, ratio[slots], n) * LENGTH / np.maximum(np.bincount(rows, minlength=n), LENGTH)
