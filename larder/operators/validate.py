@@ -18,6 +18,7 @@ from larder.functions import cells_sql as q
 from larder.functions.cells import is_missing, text_too_long, to_integer, too_long
 from larder.operators.clean import POSITION, conform_columns, text_column, typed_cells
 from larder.schema import SPECS, TABLE_ORDER, Tables, TableSpec
+from larder.session import materialise
 
 CELL_COLUMNS = ("table_name", "_file", "_row", "column")
 
@@ -99,7 +100,7 @@ def repeated_keys(keyed: DataFrame) -> DataFrame:
 
 
 def primary_key_violations_of(df: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
-    keyed = keyed_rows(df, spec)
+    keyed = materialise(keyed_rows(df, spec))
     with_key = keyed.where(F.col("_key").isNotNull())
     label = F.lit(spec.name).alias("table_name")
     nulls = keyed.where(F.col("_key").isNull()).select(label, *POSITION, F.lit("null").alias("rule"))
@@ -198,14 +199,14 @@ def validate_batch(sheets: dict[str, DataFrame], stored: Tables) -> DataFrame:
     Rules: 'missing', 'type', 'length', 'check', 'key_repeated', 'key_stored'
     and 'foreign_key', each as its own finder defines it. A key that is
     missing is reported as 'missing' and one that does not convert as 'type'.
-    Each sheet's cells are converted once; the row rules come out of one
-    projection and ``explode``, the key rules out of one aggregation and
+    Each sheet is read and converted once, into a copy in the checkpoint
+    folder that all rules read; the row rules come out of one projection and ``explode``, the key rules out of one aggregation and
     semi- or anti-join each.
     """
     parts = []
     for name in _present_sheets(sheets):
         spec = SPECS[name]
-        typed = typed_cells(sheets[name], spec)
+        typed = materialise(typed_cells(sheets[name], spec))
         parts.append(_row_rule_violations(typed, spec))
         parts.append(_key_violations(typed, spec, stored))
     return _union(parts)

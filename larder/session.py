@@ -13,7 +13,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -74,6 +74,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read from its copy in the checkpoint folder from then on."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The JVM path and file system behind an address."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

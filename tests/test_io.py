@@ -6,6 +6,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from larder.plans import catalog
 from larder.schema import SPECS
 from larder.session import scratch_path
 from larder.sources import jdbc, workbook
@@ -88,3 +89,21 @@ def test_jdbc_query_read(spark):
     jdbc.write_jdbc(df, url, "claims")
     back = jdbc.read_jdbc(spark, url, '(SELECT SUM("quantity") AS total FROM claims) AS q')
     assert rows(back) == [(7,)]
+
+
+def test_reports_over_a_database(spark, golden):
+    url = jdbc.embedded_url("r" + os.urandom(4).hex())
+    for name, spec in SPECS.items():
+        limited = ", ".join(f"{c.name} VARCHAR({c.limit})" for c in spec.columns if c.limit)
+        jdbc.write_jdbc(golden[name], url, name, {"createTableColumnTypes": limited})
+    stored = jdbc.read_tables(spark, url, partitions=3)
+    assert stored.claims.rdd.getNumPartitions() == 3
+    for report in ("completed_claims_by_provider", "city_coverage_sorted", "avg_listing_quantity_by_receiver"):
+        assert rows(catalog.run_report(stored, report)) == rows(catalog.run_report(golden, report))
+
+
+def test_sql_binds_values(golden):
+    named = catalog.run_sql(golden, "SELECT provider_id FROM providers WHERE name = :name", {"name": "O'Neil Bakes"})
+    assert rows(named) == [(3,)]
+    placed = catalog.run_sql(golden, "SELECT COUNT(*) FROM claims WHERE quantity >= ? AND status = ?", [3, "Completed"])
+    assert rows(placed) == [(3,)]

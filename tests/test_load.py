@@ -4,7 +4,7 @@ import uuid
 
 import pytest
 
-from larder.operators import listings
+from larder.operators import listings, validate
 from larder.plans import load
 from larder.schema import SPECS, TABLE_ORDER, Tables
 from larder.session import scratch_path
@@ -233,3 +233,16 @@ def test_stopped_listing_rewrites_lose_nothing(spark):
         listings.apply_deletions(spark, name, removals)
         assert sorted(r[0] for r in spark.table(f"{name}.food_listings").select("listing_id").collect()) == [1, 2, 3]
         assert not spark.catalog.tableExists(f"{name}._food_listings_old")
+
+
+def test_bad_rows_are_quarantined(spark):
+    db = database(spark, GOLDEN)
+    sheets = {"receivers": sheet(spark, "receivers", [
+        ("r.xlsx", 2, "1", "x" * 101, "NGO", "Pune", "556"),
+        ("r.xlsx", 3, "22", "Hall", "NGO", "Pune", "557"),
+        ("r.xlsx", 4, "23", "Hall", "NA", "Pune", "558"),
+    ])}
+    found = validate.write_validation(spark, db, sheets, Tables.from_catalog(spark, db))
+    assert sorted(rows(found.select("_row", "column", "rule"))) == [(2, "name", "length"), (2, "receiver_id", "key_stored"), (4, "type", "missing")]
+    kept = spark.table(f"{db}.quarantine_receivers").select("_row", "receiver_id", "reasons")
+    assert sorted(rows(kept)) == [(2, "1", ["key_stored:receiver_id", "length:name"]), (4, "23", ["missing:type"])]
