@@ -130,6 +130,12 @@ def too_long(c: Column | str, limit: int) -> Column:
     return ~is_missing(c) & (F.length(F.rtrim(c)) > F.lit(limit))
 
 
+def fit(c: Column | str, limit: int) -> Column:
+    """Text as a column of ``limit`` characters stores it: blanks at the end beyond the limit are cut."""
+    c = _col(c)
+    return F.when((F.length(c) > F.lit(limit)) & (F.length(F.rtrim(c)) <= F.lit(limit)), F.substring(c, 1, limit)).otherwise(c)
+
+
 def text_too_long(t: Column | str, limit: int) -> Column:
     """:func:`too_long` for present cell text (NULL when missing)."""
     t = _col(t)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions import cells_sql
-from larder.functions.cells import convert, convert_text, is_missing, present
+from larder.functions.cells import convert, convert_text, fit, is_missing, present
 from larder.schema import HEADER_ALIASES, RAW_NAMES, SPECS, TABLE_ORDER, TableSpec
 
 POSITION = ("_file", "_row")
@@ -142,6 +142,11 @@ def typed_cells(df: DataFrame, spec: TableSpec) -> DataFrame:
     return typed.select(*POSITION, *spec.names, failed.alias("failed"), *texts)
 
 
+def fit_limits(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Texts as they are stored: blanks at the end that exceed a column's limit are cut."""
+    return df.withColumns({c.name: fit(c.name, c.limit) for c in spec.columns if c.limit and c.name in df.columns})
+
+
 def coerce_types(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Cells converted to the stored types, plus ``failed``: columns that would not convert.
 

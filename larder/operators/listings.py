@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.clean import fit_limits
 from larder.session import checkpoint_root
 from larder.sources import store
 from larder.schema import SPECS, Tables
@@ -21,9 +22,6 @@ from larder.schema import SPECS, Tables
 FOOD_TYPES = ("Vegetarian", "Non-Vegetarian", "Vegan")
 MEAL_TYPES = ("Breakfast", "Lunch", "Dinner", "Snacks")
 
-# Names that the listings table's new and old version have during a rewrite.
-FRESH, OLD = "_food_listings_new", "_food_listings_old"
-
 
 @dataclass
 class Change:
@@ -39,7 +37,8 @@ def add_listings(t: Tables, requests: DataFrame) -> Change:
     A request is inserted when quantity >= 1, provider_id >= 1 names a stored
     provider with a type, food and meal types are among the form's choices,
     and food_name (at most 100 characters), expiry_date and location (at
-    most 50) are given. ``provider_type`` is copied from the provider.
+    most 50) are given. Blanks at the end do not count; those beyond a limit are
+    cut when stored. ``provider_type`` is copied from the provider.
 
     New keys lie above the stored maximum: ``max + (request_id - first
     request_id) + 1``. They are distinct, never collide with stored keys and
@@ -62,10 +61,10 @@ def add_listings(t: Tables, requests: DataFrame) -> Change:
         & F.col("food_type").isin(*FOOD_TYPES)
         & F.col("meal_type").isin(*MEAL_TYPES)
         & F.col("food_name").isNotNull()
-        & (F.length("food_name") <= 100)
+        & (F.length(F.rtrim("food_name")) <= 100)
         & F.col("expiry_date").isNotNull()
         & F.col("location").isNotNull()
-        & (F.length("location") <= 50)
+        & (F.length(F.rtrim("location")) <= 50)
     )
     max_key = t.food_listings.select(F.coalesce(F.max("listing_id"), F.lit(0))).scalar()
     first_request = requests.select(F.min("request_id")).scalar()
@@ -92,7 +91,7 @@ def add_listings(t: Tables, requests: DataFrame) -> Change:
         "food_type",
         "meal_type",
     )
-    return Change(outcomes, rows)
+    return Change(outcomes, fit_limits(rows, SPECS["food_listings"]))
 
 
 def apply_additions(spark: SparkSession, database: str, requests: DataFrame) -> DataFrame:
@@ -137,33 +136,16 @@ def delete_listings(t: Tables, removals: DataFrame) -> Change:
     return Change(outcomes, survivors)
 
 
-def restore_listings(spark: SparkSession, database: str) -> None:
-    """Undo a listings rewrite that stopped half way; without one, do nothing."""
-    live, fresh, old = (store.qualified(database, name) for name in ("food_listings", FRESH, OLD))
-    if spark.catalog.tableExists(old):
-        if spark.catalog.tableExists(live):
-            spark.sql(f"DROP TABLE {old}")
-        else:
-            spark.sql(f"ALTER TABLE {old} RENAME TO {live}")
-    spark.sql(f"DROP TABLE IF EXISTS {fresh}")
-
-
 def apply_deletions(spark: SparkSession, database: str, removals: DataFrame) -> DataFrame:
     """Delete listings from ``database.food_listings``; returns the outcomes.
 
-    Parquet tables cannot delete rows in place. The survivors are written to a
-    new table, the old table is renamed aside, the new one takes its name, and
-    only then does the old one go. Stopped at any point, a rerun first restores
-    a whole table and then starts again.
+    Parquet tables cannot delete rows in place, so the survivors are written to
+    a new table that then takes the old one's name. Stopped at any point, a
+    rerun first restores a whole table and then starts again.
     """
-    restore_listings(spark, database)
+    store.restore_table(spark, database, "food_listings")
     change = delete_listings(store.stored_tables(spark, database), removals)
     checkpoint_root(spark)
     outcomes = change.outcomes.checkpoint(eager=True)
-    live, fresh, old = (store.qualified(database, name) for name in ("food_listings", FRESH, OLD))
-    spark.sql(f"CREATE TABLE {fresh} LIKE {live}")
-    store.append_rows(change.rows, database, "food_listings", into=FRESH)
-    spark.sql(f"ALTER TABLE {live} RENAME TO {old}")
-    spark.sql(f"ALTER TABLE {fresh} RENAME TO {live}")
-    spark.sql(f"DROP TABLE {old}")
+    store.replace_rows(spark, database, "food_listings", change.rows)
     return outcomes

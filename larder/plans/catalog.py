@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.plans import reports
 from larder.schema import TABLE_ORDER, Tables
+from larder.session import materialise
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     # first catalog
@@ -102,6 +105,29 @@ def refresh_report_tables(
     return spark.createDataFrame(counts, REFRESH_SCHEMA)
 
 
+def report_figures(t: Tables, params: Mapping[str, dict] | None = None) -> DataFrame:
+    """The figures of every catalog report in one table: ``report_name, label, measure, value``.
+
+    One row per report, result row and numeric column. ``label`` is the row's
+    group value, NULL for the NULL group and for grand totals. A report without
+    numbers gives one row per distinct name, with the number of its rows as
+    measure 'rows'. Each table is read once, into a copy in the checkpoint
+    folder, as a database would otherwise send it again for every report.
+    """
+    t = Tables(**{name: materialise(t[name]) for name in TABLE_ORDER})
+    parts = []
+    for name, fn in REPORTS.items():
+        report = fn(t, **(params or {}).get(name, {}))
+        numbers = [f.name for f in report.schema if isinstance(f.dataType, T.NumericType)]
+        if not numbers:
+            report = report.groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
+            numbers = ["rows"]
+        groups = [F.col(c) for c in report.columns if c not in numbers] or [F.lit(None).cast("string")]
+        figures = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers])
+        parts.append(report.select(F.lit(name).alias("report_name"), groups[0].alias("label"), F.inline(figures)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def register_views(t: Tables) -> None:
     """Expose the four tables to SQL under their own names, for this session."""
     for name in TABLE_ORDER:

@@ -91,6 +91,32 @@ ORDER BY month ASC NULLS LAST, r.type ASC NULLS LAST
 """
 
 
+def city_flows(t: Tables) -> DataFrame:
+    """How much claimed food moves from each provider city to each receiver city.
+
+    Counts claims whose status is exactly 'Completed' and sums their quantity
+    (NULL when none has one) per ``provider_city`` and ``receiver_city``; NULL is
+    a city of its own. Claims without a stored listing, provider or receiver
+    are left out. Claims are reduced to one row per provider and receiver
+    before the cities are looked up.
+    """
+    claims = t.claims.where(F.col("status") == "Completed").select("listing_id", "receiver_id", "quantity")
+    pairs = claims.join(t.food_listings.select("listing_id", "provider_id"), "listing_id").groupBy("provider_id", "receiver_id")
+    moved = pairs.agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"))
+    cities = moved.join(t.providers.select("provider_id", F.col("city").alias("provider_city")), "provider_id").join(
+        t.receivers.select("receiver_id", F.col("city").alias("receiver_city")), "receiver_id"
+    )
+    return cities.groupBy("provider_city", "receiver_city").agg(F.sum("n").alias("completed_claims"), F.sum("q").alias("total_claimed"))
+
+
+CITY_FLOWS_SQL = """
+SELECT p.city AS provider_city, r.city AS receiver_city, COUNT(*) AS completed_claims,
+       CAST(SUM(c.quantity) AS BIGINT) AS total_claimed
+FROM claims c JOIN food_listings f USING (listing_id) JOIN providers p USING (provider_id) JOIN receivers r USING (receiver_id)
+WHERE c.status = 'Completed' GROUP BY ALL
+"""
+
+
 def expiring_unclaimed(t: Tables, as_of: dt.date = dt.date(2025, 6, 1), days: int = 30) -> DataFrame:
     """Unclaimed food expiring within ``days`` of ``as_of``, per location.
 

@@ -315,3 +315,7 @@ def monthly_claims_by_receiver_type(spark, path):
 
 def expiring_unclaimed(spark, path):
     return insights.expiring_unclaimed(_tables(spark, path))
+
+
+def city_flows(spark, path):
+    return insights.city_flows(_tables(spark, path))

@@ -96,6 +96,52 @@ def append_rows(df: DataFrame, database: str, table: str, into: str | None = Non
     rows.write.insertInto(target)
 
 
+def versions(database: str, table: str) -> tuple[str, str, str]:
+    """Names of a table's live, new and old version during a rewrite."""
+    return qualified(database, table), qualified(database, f"_{table}_new"), qualified(database, f"_{table}_old")
+
+
+def restore_table(spark: SparkSession, database: str, table: str) -> None:
+    """Undo a rewrite of the table that stopped half way; without one, do nothing."""
+    live, fresh, old = versions(database, table)
+    if spark.catalog.tableExists(old):
+        if spark.catalog.tableExists(live):
+            spark.sql(f"DROP TABLE {old}")
+        else:
+            spark.sql(f"ALTER TABLE {old} RENAME TO {live}")
+    spark.sql(f"DROP TABLE IF EXISTS {fresh}")
+
+
+def replace_rows(spark: SparkSession, database: str, table: str, rows: DataFrame) -> None:
+    """Rewrite a stored table; ``rows`` may be computed from the table itself.
+
+    The rows are written to a new table, the old table is renamed aside, the
+    new one takes its name, and only then does the old one go. After a stop at
+    any point, :func:`restore_table` gives a whole table again.
+    """
+    live, fresh, old = versions(database, table)
+    spark.sql(f"CREATE TABLE {fresh} LIKE {live}")
+    append_rows(rows, database, table, into=fresh.removeprefix(f"{database}."))
+    spark.sql(f"ALTER TABLE {live} RENAME TO {old}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {live}")
+    spark.sql(f"DROP TABLE {old}")
+
+
+class CatalogStore:
+    """The stored tables of a catalog database, as a load reads and extends them."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        self.spark, self.database = spark, database
+
+    def keys(self, table: str) -> DataFrame:
+        return self.spark.table(qualified(self.database, table)).select(SPECS[table].key)
+
+    def append(self, table: str, rows: DataFrame) -> bool:
+        """Append all rows; true once they are stored."""
+        append_rows(rows, self.database, table)
+        return True
+
+
 def stored_tables(spark: SparkSession, database: str) -> Tables:
     return Tables.from_catalog(spark, database)
 
