@@ -1,11 +1,17 @@
-"""Near-duplicate vectors with sorted projection passes.
-
-Each pass gives every vector a key: the signs of its products with random
-directions, one after another. Sorted by key, similar vectors stand close, so
-each is compared only with the next WINDOW in line. Passes with new directions
-find the pairs that earlier ones kept apart; their number follows from the size
-of the largest label, so that a pair right at the threshold is found with 99%
-probability whatever the table's size.
+"""Near-duplicate vectors by repeated passes over keys of signs.
+
+Each pass gives every vector a key: the signs of its products with a few random
+directions. Vectors with the same key are compared completely, in pairs of
+blocks of bounded size if there are many of them, so a large group of near-equal
+vectors loses no links. Passes with new directions find the pairs that earlier
+ones kept apart; their number follows from the size of the largest label, so
+that a pair right at the threshold is found with 99.9% probability whatever the
+table's size, and a nearer pair with more. Labels of up to WINDOW vectors take
+one pass without signs, which finds every pair.
+
+A pair counts in the first pass that gives both the same key. Blocks therefore
+return link counts per vector and enough links to connect each group, never all
+pairs.
 """
 
 from __future__ import annotations
@@ -16,27 +22,29 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.graph import Workspace, components
 from larder.session import ship_package
 
-WINDOW = 256
-KEY_BITS = 63
-MISSED = 0.01
-ROW = "pass int, label long, key long, id long, vector binary"
+WINDOW = 1024
+BLOCK = 1024
+MISSED = 0.001
+BUCKET = ["pass", "label", "size", "key"]
 
 
-def passes_needed(rows: int, threshold: float, window: int = WINDOW, missed: float = MISSED) -> int:
+def signs_needed(rows: int, window: int = WINDOW) -> int:
+    """Signs in a key so that about ``window`` of ``rows`` evenly spread vectors share it."""
+    return math.ceil(math.log2(max(1.0, rows / window)))
+
+
+def passes_needed(signs: int, threshold: float, missed: float = MISSED) -> int:
     """Passes after which a pair at the threshold is missed with probability ``missed``.
 
-    A pass finds the pair if its keys agree until about ``window`` rows share
-    them, that is in log2(rows / window) signs; each sign agrees with
-    probability 1 - angle / pi.
+    A pass finds the pair if all signs agree; each agrees with probability
+    1 - angle / pi.
     """
-    signs = math.log2(max(1.0, rows / window))
     found = (1 - math.acos(threshold) / math.pi) ** signs
     return 1 if found >= 1 - missed else math.ceil(math.log(missed) / math.log(1 - found))
 
@@ -54,81 +62,64 @@ def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield kept.filter(kept.column(2).is_valid())
 
 
-def _keys(passes: int):
-    """Task function: each vector once per pass with its key."""
+def _keys(passes: int, signs: int):
+    """Task function: each vector with its keys of all passes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = 1 << np.arange(KEY_BITS - 1, -1, -1, dtype=np.int64)
-        directions: dict[tuple[int, int], np.ndarray] = {}
+        weights = 1 << np.arange(signs, dtype=np.int64)
+        directions: dict[int, np.ndarray] = {}
         for batch in batches:
-            vectors = [np.frombuffer(v.as_buffer(), "<f8") for v in batch.column(2)]
-            for number in range(passes):
-                keys = np.zeros(len(vectors), np.int64)
-                lengths = np.array([len(v) for v in vectors])
-                for size in np.unique(lengths):
-                    if (number, size) not in directions:
-                        directions[number, size] = np.random.default_rng([number, size]).standard_normal((size, KEY_BITS))
-                    rows = np.flatnonzero(lengths == size)
-                    keys[rows] = ((np.stack([vectors[i] for i in rows]) @ directions[number, size]) > 0) @ weights
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), number, np.int32)), batch.column(1), pa.array(keys), *batch.select([0, 2]).columns],
-                    names=["pass", "label", "key", "id", "vector"],
-                )
+            vectors = [np.frombuffer(v.as_buffer(), "<f8") for v in batch.column(3)]
+            lengths = np.array([len(v) for v in vectors])
+            keys = np.zeros((len(vectors), passes), np.int64)
+            for size in np.unique(lengths):
+                if size not in directions:
+                    directions[size] = np.random.default_rng(size).standard_normal((size, passes * signs))
+                rows = np.flatnonzero(lengths == size)
+                positive = np.stack([vectors[i] for i in rows]) @ directions[size] > 0
+                keys[rows] = positive.reshape(len(rows), passes, signs) @ weights
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(keys), pa.list_(pa.int64()))], names=["id", "label", "copies", "vector", "keys"])
 
     return run
 
 
 def unit(packed: list[bytes]) -> np.ndarray:
-    """Packed vectors as rows of length one; shorter ones are filled with zeros."""
-    size = max(map(len, packed)) // 8
-    rows = np.zeros((len(packed), size))
-    for i, data in enumerate(packed):
-        values = np.frombuffer(data, "<f8")
-        rows[i, : len(values)] = values / np.abs(values).max()
+    """Packed vectors of one size as rows of length one."""
+    rows = np.frombuffer(b"".join(packed), "<f8").reshape(len(packed), -1)
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def window_pairs(rows: pd.DataFrame, fresh: int, threshold: float, window: int) -> pd.DataFrame:
-    """Linked pairs of the last ``fresh`` sorted rows with the ``window`` rows before each."""
-    vectors = unit(rows["vector"].tolist())
-    ids, groups = rows["id"].to_numpy(), rows[["pass", "label"]].to_numpy()
-    sizes = rows["vector"].str.len().to_numpy()
-    start = len(rows) - fresh
-    late, early = np.nonzero(vectors[start:] @ vectors.T >= threshold)
-    late += start
-    near = (early < late) & (late - early <= window) & (groups[early] == groups[late]).all(1) & (sizes[early] == sizes[late])
-    a, b = ids[early[near]], ids[late[near]]
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
+def _compare(threshold: float):
+    """Group function over one or two blocks of vectors with the same key.
 
-def _windows(threshold: float, window: int):
-    """Task function over sorted rows: linked pairs, and the rows at the task's ends.
-
-    The first and last ``window`` rows also go to the border with the previous
-    and the next task, where they are compared later.
+    Returns per linked vector how many others it links with, copies included, and
+    a vector that it is connected with. Pairs that an earlier pass compared
+    are left out.
     """
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task, tail, seen = TaskContext.get().partitionId(), None, 0
-        for frame in frames:
-            for i in range(0, len(frame), 1024):
-                part = frame.iloc[i : i + 1024]
-                if seen < window:
-                    yield part.iloc[: window - seen].assign(border=task, a=None, b=None)
-                seen += len(part)
-                both = part if tail is None else pd.concat([tail, part], ignore_index=True)
-                pairs = window_pairs(both, len(part), threshold, window)
-                yield pairs.assign(**{"border": None, "pass": None, "label": None, "key": None, "id": None, "vector": None})
-                tail = both.iloc[-window:]
-        if tail is not None:
-            yield tail.assign(border=task + 1, a=None, b=None)
-
-    return run
-
-
-def _border(threshold: float, window: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        return window_pairs(rows.sort_values(["pass", "label", "key", "id"]), len(rows), threshold, window)
+        rows = rows.sort_values("block")
+        ids, copies, blocks = (rows[c].to_numpy() for c in ("id", "copies", "block"))
+        vectors, keys = unit(rows["vector"].tolist()), np.stack(rows["keys"].tolist())[:, : rows["pass"].iloc[0]]
+        single = rows["low"].iloc[0] == rows["high"].iloc[0]
+        border = int((blocks == rows["low"].iloc[0]).sum())
+        others, group = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        for first in range(0, border, 256):
+            last, start = min(first + 256, border), first if single else border
+            linked = vectors[first:last] @ vectors[start:].T >= threshold
+            if single:
+                linked = np.triu(linked, 1)
+            for earlier in keys.T if linked.any() else ():
+                linked &= earlier[first:last, None] != earlier[start:]
+            others[first:last] += linked @ copies[start:]
+            others[start:] += copies[first:last] @ linked
+            for i in np.flatnonzero(linked.any(axis=1)):
+                joined = np.unique(np.append(group[start:][linked[i]], group[first + i]))
+                if len(joined) > 1:
+                    group[np.isin(group, joined)] = joined[0]
+        found = others > 0
+        return pd.DataFrame({"a": ids[found], "others": others[found], "b": ids[group[found]]})
 
     return run
 
@@ -153,17 +144,20 @@ def near_vectors(
     classes = work.store(usable.groupBy("label", "vector").agg(F.min("id").alias("rep"), F.count("*").alias("copies")), "classes")
     largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 1
 
-    keyed = classes.select(F.col("rep").alias("id"), "label", "vector").mapInArrow(_keys(passes_needed(largest, threshold, window)), ROW)
-    in_line = work.store(keyed, "keys").repartitionByRange("pass", "label", "key", "id").sortWithinPartitions("pass", "label", "key", "id")
-    compared = work.store(in_line.mapInPandas(_windows(threshold, window), f"{ROW}, border int, a long, b long"), "windows")
-    borders = compared.where("border IS NOT NULL").select("border", "pass", "label", "key", "id", "vector")
-    across = borders.groupBy("border").applyInPandas(_border(threshold, window), "a long, b long")
-    links = work.store(compared.where("a IS NOT NULL").select("a", "b").unionAll(across).where("a < b").distinct(), "pairs")
-
-    copies = classes.select("rep", "copies")
-    either = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    degrees = either.join(copies, F.col("b") == F.col("rep")).groupBy("a").agg(F.sum("copies").alias("others"))
-    groups = components(spark, links)
+    signs = signs_needed(largest, window)
+    keyed = classes.select(F.col("rep").alias("id"), "label", "copies", "vector").mapInArrow(
+        _keys(passes_needed(signs, threshold), signs), "id long, label long, copies long, vector binary, keys array<long>"
+    )
+    placed = work.store(keyed, "keys").select("*", F.length("vector").alias("size"), F.posexplode("keys").alias("pass", "key"))
+    # Few keys are shared by more than a block; only their vectors are dealt over several.
+    large = placed.groupBy(*BUCKET).count().where(F.col("count") > BLOCK).select(*BUCKET, F.ceil(F.col("count") / BLOCK).alias("blocks"))
+    dealt = placed.join(work.store(large, "large"), BUCKET, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pairs = dealt.select(*BUCKET, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "copies", "vector", "keys")
+    compared = work.store(pairs.groupBy(*BUCKET, "low", "high").applyInPandas(_compare(threshold), "a long, others long, b long"), "links")
+
+    degrees = compared.groupBy("a").agg(F.sum("others").alias("others"))
+    groups = components(spark, compared.select("a", "b"))
     known = (
         usable.join(classes, ["label", "vector"])
         .select(F.col("id").alias("member"), "rep", "copies")

@@ -56,6 +56,16 @@ def plain_groups(sets, linked):
     return {i: root(i) for i in ids}
 
 
+def plain_components(linked):
+    """The smallest reachable position per row of a symmetric table of links."""
+    group = np.arange(len(linked))
+    while True:
+        nearest = np.minimum(group, np.where(linked, group, len(linked)).min(axis=1))
+        if (nearest == group).all():
+            return group
+        group = nearest
+
+
 def shares_shingles(a, b):
     return bool(a) and bool(b) and 100 * len(a & b) >= 75 * len(a | b)
 
@@ -205,6 +215,23 @@ def test_windows_reach_across_tasks(spark):
     assert np.mean([got[i] == i - i % 2 for i in range(600)]) > 0.97
 
 
+def test_dense_vector_groups_keep_all_links(spark):
+    rng = np.random.default_rng(5)
+    centre = rng.standard_normal(16)
+    vectors = np.concatenate([centre + 0.25 * rng.standard_normal((2500, 16)), rng.standard_normal((500, 16))])
+    table = spark.createDataFrame([(i, list(map(float, v)), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    expected = linked.sum(axis=1) - 1
+    groups = plain_components(linked)
+    for window in (64, vector_dedup.WINDOW, 4096):
+        got = {r["vec_id"]: r for r in vector_dedup.near_vectors(table, window=window).collect()}
+        counts = np.array([got[i]["n_links"] for i in range(3000)])
+        assert (counts <= expected).all() and counts.sum() >= 0.999 * expected.sum()
+        assert np.mean([got[i]["component_id"] == groups[i] for i in range(3000)]) >= 0.999
+    assert (counts == expected).all()
+
+
 def test_license_notices(spark):
     filler = " ".join(f"word{i}" for i in range(500))
     texts = [None, "", filler, *(f"{filler} {n.upper()} {filler}" for notices in licenses.NOTICES.values() for n in notices), "the license of MIT", "MIT License"]
