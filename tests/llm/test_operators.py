@@ -240,6 +240,36 @@ def test_license_notices(spark):
     assert set(expected) <= got and {i for i, _ in got} == {i for i, _ in expected}
 
 
+# Invented documents around usual notices; each names just the licences beside it.
+STATED = [
+    ("Licensed under the MIT License.", {"MIT"}),
+    ("This project is distributed under the terms of the MIT licence.", {"MIT"}),
+    ("This is under a Creative Commons Attribution-NonCommercial 4.0 International License", {"CC-BY-NC-4.0"}),
+    ("Licensed under CC BY-NC-SA 4.0.", {"CC-BY-NC-SA-4.0"}),
+    ("Released under the MIT License or under the Apache License, Version 2.0, as you like.", {"MIT", "Apache-2.0"}),
+    ("Under the GNU Lesser General Public License version 3 or under the GNU General Public License version 3.", {"LGPL-3.0", "GPL-3.0"}),
+    ("Copyright Jane Doe. All rights reserved.", {"all-rights-reserved"}),
+    ("SPDX-License-Identifier: LGPL-2.1-or-later", {"LGPL-2.1"}),
+    ("This work is licensed under the GNU General Public License, version 3.", {"GPL-3.0"}),
+    ("The MIT campus has a general license to teach, version 3 of which is public.", set()),
+    *(
+        (
+            f"you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published by the Free Software Foundation, either "
+            f"version {version} of the License, or (at your option) any later version. See the GNU General Public License for details.",
+            {name},
+        )
+        for name, kind, version in [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
+    ),
+]
+
+
+def test_licenses_are_told_apart(spark):
+    filler = " ".join(f"word{i}" for i in range(77))
+    cases = STATED + [(notice, {name}) for name, notices in licenses.NOTICES.items() for notice in notices]
+    got = collected(licenses.license_notices(odd_docs(spark, [f"{filler} {text} {filler}" for text, _ in cases])).select("doc_id", "license"))
+    assert got == sorted(((i, name) for i, (_, names) in enumerate(cases) for name in names), key=repr)
+
+
 def test_languages_of_held_out_documents(spark, sf01):
     docs = jobs.table(spark, sf01, "documents")
     rows = language_id.identify_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out").collect()
