@@ -2,8 +2,8 @@
 
 A page is cut into blocks at block-level tags. The first pass decides a block
 from where it stands, its link density, its length and its share of stop words.
-Short blocks without a clear sign stay open, and the second pass gives each of
-them the label of the nearest decided blocks.
+Blocks without a clear sign stay open, and the second pass gives each of them the
+label of the nearest decided blocks.
 """
 
 from __future__ import annotations
@@ -59,9 +59,15 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def page_blocks(page: str) -> list[Block]:
-    """The page's blocks with text, in page order."""
+def page_blocks(page: str, holders: frozenset[int] = frozenset()) -> list[Block]:
+    """The page's blocks with text, in page order.
+
+    ``holders`` are the positions of tags whose elements hold the main text, so
+    that neither their names nor their classes make them surroundings. They are
+    known once <main> or the first <article> begins; the page is then read again.
+    """
     blocks, stack, links, at = [], [], 0, 0
+    begun, marked = set(), None
     block = Block(False, False)
 
     def put(text: str) -> None:
@@ -84,20 +90,33 @@ def page_blocks(page: str) -> list[Block]:
             if depth is not None:
                 del stack[depth:]
         elif name not in VOID and name != "p":
-            outer = stack[-1] if stack else ("", False, False)
+            outer = stack[-1] if stack else ("", False, False, 0)
             inside = outer[1] or name in CONTENT
-            aside = outer[2] or name in BOILERPLATE or (name == "header" and not inside) or bool(name not in ("html", "body") and SIGNS.search(tag[4]))
-            stack.append((name, inside, aside))
+            sign = bool(name not in ("html", "body") and SIGNS.search(tag[4]))
+            aside = outer[2] or tag.start() not in holders and (name in BOILERPLATE or (name == "header" and not inside) or sign)
+            stack.append((name, inside, aside, tag.start()))
+            if name in CONTENT and name not in begun:
+                around = holders.union(entry[3] for entry in stack)
+                # An article below the main text is a comment or a teaser.
+                first = name == "main" or not any(len(b.text()) >= 70 and first_label(b) for b in blocks)
+                if name == "article" and sign and tag.start() not in holders:
+                    marked = marked or (around if first else None)
+                else:
+                    begun.add(name)
+                    if aside and first:
+                        return page_blocks(page, marked or around)
         if "".join(block.parts).strip():
             blocks.append(block)
         links = 0
-        block = Block(*stack[-1][1:]) if stack else Block(False, False)
+        block = Block(*stack[-1][1:3]) if stack else Block(False, False)
+    if marked and not begun:
+        return page_blocks(page, marked)
     put(page[at:])
     return [b for b in [*blocks, block] if b.text()]
 
 
 def first_label(block: Block) -> bool | None:
-    """True for main text, False for anything around it, None for a short block without a clear sign."""
+    """True for main text, False for anything around it, None for a block without a clear sign."""
     text = block.text()
     if block.boilerplate:
         return False
@@ -106,11 +125,30 @@ def first_label(block: Block) -> bool | None:
         return density < 0.9 or None
     if density > 0.33:
         return False
-    words = [word.strip(".,;:!?()\"'").lower() for word in text.split()]
-    stops = sum(word in STOP_WORDS for word in words) / len(words)
     if len(text) < 70:
         return False if block.linked or "©" in text else None
-    return stops >= 0.3 or (stops >= 0.15 and len(text) >= 200)
+    stops = stop_share(text)
+    return stops >= 0.3 or (stops >= 0.15 and len(text) >= 200) or None
+
+
+def stop_share(text: str) -> float:
+    words = [word.strip(".,;:!?()\"'").lower() for word in text.split()]
+    return sum(word in STOP_WORDS for word in words) / len(words)
+
+
+def first_labels(blocks: list[Block]) -> list[bool | None]:
+    """Each block's first label.
+
+    Stop words tell nothing about a page in another language. Without an
+    <article> or <main>, all its long blocks without many links are main text.
+    """
+    labels = [first_label(block) for block in blocks]
+    if None in labels and not any(block.content and label for block, label in zip(blocks, labels)):
+        long = [i for i, label in enumerate(labels) if label is not False and len(blocks[i].text()) >= 70]
+        if long and stop_share(" ".join(blocks[i].text() for i in long)) < 0.25:
+            for i in long:
+                labels[i] = True
+    return labels
 
 
 def settle(labels: list[bool | None]) -> list[bool]:
@@ -136,7 +174,7 @@ def settle(labels: list[bool | None]) -> list[bool]:
 def main_text(page: str | None) -> str:
     """The page's main text: blocks in page order with an empty line between them."""
     blocks = page_blocks(page or "")
-    return "\n\n".join(block.text() for block, keep in zip(blocks, settle([first_label(b) for b in blocks])) if keep)
+    return "\n\n".join(block.text() for block, keep in zip(blocks, settle(first_labels(blocks))) if keep)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

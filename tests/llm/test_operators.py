@@ -187,6 +187,27 @@ def test_open_blocks_follow_their_neighbours():
     assert html_text.main_text(f"<div><a>Home</a> <a>News</a></div>{long_text}<p>Yes.</p>{long_text}").count("\n\n") == 2
 
 
+def test_signs_around_the_article_do_not_hide_it():
+    story = "<p>The harbour was quiet in the morning, and the boats of the village were still at the pier.</p>"
+    reply = "<div class='comments'><article><p>I was there on the same day and it was as you say, but the wind was cold.</p></article></div>"
+    expected = story[3:-4]
+    for opening, closing in [
+        ("<div class='site has-sidebar'><article>", "</article></div>"), ("<div id='nav-page'><main>", "</main></div>"), ("<form id='page'><article>", "</article></form>"),
+        ("<main><div class='with-sidebar'><article>", "</article></div></main>"), ("<article class='no-comments'>", "</article>"), ("<main>", "</main>"), ("<div>", "</div>"),
+    ]:
+        assert html_text.main_text(f"<body>{opening}{story}{closing}{reply}</body>") == expected, opening
+
+
+def test_paragraphs_do_not_depend_on_stop_words():
+    links = "<div><a href='/'>Etusivu</a> <a href='/u'>Uutiset</a></div>"
+    # Invented Finnish sentences.
+    finnish = ["Satama oli aamulla hiljainen, ja kylän veneet olivat vielä laiturissa odottamassa tuulta.", "Kalastajat joivat kahvia ja katselivat, kuinka sumu hitaasti väistyi saarten takaa."]
+    assert html_text.main_text(links + "".join(f"<p>{p}</p>" for p in finnish * 3) + links) == "\n\n".join(finnish * 3)
+    english = "The harbour was quiet in the morning, and the boats of the village were still at the pier."
+    dense = "Fishermen drank strong coffee, watching morning fog slowly leave several distant islands."
+    assert dense in html_text.main_text(f"{links}<p>{english}</p><p>{dense}</p><p>{english}</p>{links}")
+
+
 def test_vector_groups_equal_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((20, 16))
