@@ -236,6 +236,22 @@ def test_windows_reach_across_tasks(spark):
     assert np.mean([got[i] == i - i % 2 for i in range(600)]) > 0.97
 
 
+def test_vector_links_do_not_depend_on_tasks(spark):
+    rng = np.random.default_rng(6)
+    centre = rng.standard_normal(8)
+    table = spark.createDataFrame([(i, list(map(float, centre + 0.01 * rng.standard_normal(8))), 0) for i in range(100)], "vec_id long, embedding array<double>, label int")
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = collected(vector_dedup.near_vectors(table))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert got == sorted(((i, 99, 0, i == 0) for i in range(100)), key=repr)
+
+
 def test_dense_vector_groups_keep_all_links(spark):
     rng = np.random.default_rng(5)
     centre = rng.standard_normal(16)
