@@ -10,8 +10,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from larder.llm import bpe, decontaminate, html_text, language_id, licenses, line_dedup, quality, shingle_join, token_files, vector_dedup
+from pyspark.sql import functions as F
+
+from larder.llm import (
+    bpe,
+    decontaminate,
+    exact_copies,
+    html_text,
+    language_id,
+    licenses,
+    line_dedup,
+    quality,
+    ranked_search,
+    shingle_join,
+    token_files,
+    vector_dedup,
+)
 from larder.session import scratch_path
 
 
@@ -75,3 +89,14 @@ def sampled_documents(spark: SparkSession, path: str) -> DataFrame:
     """Importance weight of every document, and whether it was drawn."""
     good = table(spark, path, "labels").where("quality = 1").select("doc_id")
     return quality.sample_documents(table(spark, path, "documents"), good)[0]
+
+
+def equal_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Documents equal but for white space, with the one of each group that stays."""
+    digest = F.sha2(exact_copies.normalised(F.col("text")), 256).alias("text_sha256")
+    return exact_copies.exact_copies(table(spark, path, "documents"), carry=[digest])
+
+
+def best_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The ten documents that match each benchmark text best."""
+    return ranked_search.ranked_search(table(spark, path, "documents"), table(spark, path, "benchmark"))
