@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.clean import fit_limits
-from larder.session import checkpoint_root
+from larder.session import materialise
 from larder.sources import store
 from larder.schema import SPECS, Tables
 
@@ -102,9 +102,7 @@ def apply_additions(spark: SparkSession, database: str, requests: DataFrame) ->
     """
     t = store.stored_tables(spark, database)
     change = add_listings(t, requests)
-    checkpoint_root(spark)
-    outcomes = change.outcomes.checkpoint(eager=True)
-    rows = change.rows.checkpoint(eager=True)
+    outcomes, rows = materialise(change.outcomes), materialise(change.rows)
     store.append_rows(rows, database, "food_listings")
     return outcomes
 
@@ -140,12 +138,10 @@ def apply_deletions(spark: SparkSession, database: str, removals: DataFrame) ->
     """Delete listings from ``database.food_listings``; returns the outcomes.
 
     Parquet tables cannot delete rows in place, so the survivors are written to
-    a new table that then takes the old one's name. Stopped at any point, a
-    rerun first restores a whole table and then starts again.
+    a new table that then takes the old one's name. Stopped at any point, the
+    listings are still whole for the next job.
     """
-    store.restore_table(spark, database, "food_listings")
     change = delete_listings(store.stored_tables(spark, database), removals)
-    checkpoint_root(spark)
-    outcomes = change.outcomes.checkpoint(eager=True)
+    outcomes = materialise(change.outcomes)
     store.replace_rows(spark, database, "food_listings", change.rows)
     return outcomes

@@ -95,8 +95,13 @@ def keyed_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def repeated_keys(keyed: DataFrame) -> DataFrame:
-    """Keys held by more than one row. Partial counts combine map-side."""
-    return keyed.where(F.col("_key").isNotNull()).groupBy("_key").count().where(F.col("count") > 1).select("_key")
+    """Keys held by more than one row. Partial counts combine map-side.
+
+    They are kept as a table of their own: Spark splits the rows of a very
+    common key over several tasks only if it joins them to a plain table.
+    """
+    repeated = keyed.where(F.col("_key").isNotNull()).groupBy("_key").count().where(F.col("count") > 1).select("_key")
+    return materialise(repeated)
 
 
 def primary_key_violations_of(df: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:

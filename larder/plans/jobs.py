@@ -10,214 +10,91 @@ the session's checkpoint folder and return what they read back.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import clean, insert, validate
-from larder.plans import catalog, insights, lookups, reports, scorecards
+from larder.plans import catalog, food_use, insights, listing_history, lookups, receiver_trends, reports, scorecards, spellings
 from larder.schema import SPECS, Tables, read_sheets, read_table
 from larder.session import scratch_path
 from larder.sources import jdbc, store
 
 
-def _tables(spark: SparkSession, path: str) -> Tables:
-    return Tables.read(spark, path)
+def over_tables(report: Callable[..., DataFrame], *args) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that applies a function of the stored tables to those under a folder."""
 
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        return report(Tables.read(spark, path), *args)
 
-# ------------------------------------------------------------- reports
-
-
-def city_coverage(spark, path):
-    return reports.city_coverage(_tables(spark, path))
-
-
-def quantity_by_provider_type(spark, path):
-    return reports.quantity_by_provider_type(_tables(spark, path))
-
-
-def providers_in_city(spark, path):
-    return reports.providers_in_city(_tables(spark, path), "Chennai")
-
-
-def claimed_quantity_by_receiver(spark, path):
-    return reports.claimed_quantity_by_receiver(_tables(spark, path))
-
-
-def total_available(spark, path):
-    return reports.total_available(_tables(spark, path))
-
-
-def top_listing_city(spark, path):
-    return reports.top_listing_city(_tables(spark, path))
-
-
-def listings_by_food_type(spark, path):
-    return reports.listings_by_food_type(_tables(spark, path))
-
-
-def claims_by_food_type(spark, path):
-    return reports.claims_by_food_type(_tables(spark, path))
-
-
-def top_provider_by_claims(spark, path):
-    return reports.top_provider_by_claims(_tables(spark, path))
-
-
-def claims_by_status(spark, path):
-    return reports.claims_by_status(_tables(spark, path))
-
-
-def avg_claimed_by_receiver(spark, path):
-    return reports.avg_claimed_by_receiver(_tables(spark, path))
-
-
-def top_meal_type_by_quantity(spark, path):
-    return reports.top_meal_type_by_quantity(_tables(spark, path))
-
-
-def donated_by_provider(spark, path):
-    return reports.donated_by_provider(_tables(spark, path))
-
-
-def claims_by_provider(spark, path):
-    return reports.claims_by_provider(_tables(spark, path))
-
-
-def claimed_quantity_by_food_type(spark, path):
-    return reports.claimed_quantity_by_food_type(_tables(spark, path))
-
-
-def city_coverage_sorted(spark, path):
-    return reports.city_coverage_sorted(_tables(spark, path))
-
-
-def listings_by_provider_type(spark, path):
-    return reports.listings_by_provider_type(_tables(spark, path))
-
-
-def provider_contacts(spark, path):
-    return reports.provider_contacts(_tables(spark, path), "Chennai")
-
-
-def claims_by_receiver(spark, path):
-    return reports.claims_by_receiver(_tables(spark, path))
-
-
-def total_quantity_available(spark, path):
-    return reports.total_quantity_available(_tables(spark, path))
-
+    return job
 
-def listings_by_location(spark, path):
-    return reports.listings_by_location(_tables(spark, path))
-
-
-def claims_by_food_name(spark, path):
-    return reports.claims_by_food_name(_tables(spark, path))
-
-
-def completed_claims_by_provider(spark, path):
-    return reports.completed_claims_by_provider(_tables(spark, path))
-
-
-def claim_status_share(spark, path):
-    return reports.claim_status_share(_tables(spark, path))
-
-
-def avg_listing_quantity_by_receiver(spark, path):
-    return reports.avg_listing_quantity_by_receiver(_tables(spark, path))
-
-
-def claims_by_meal_type(spark, path):
-    return reports.claims_by_meal_type(_tables(spark, path))
-
-
-def receivers_by_city(spark, path):
-    return reports.receivers_by_city(_tables(spark, path))
-
-
-def top_foods_by_quantity(spark, path):
-    return reports.top_foods_by_quantity(_tables(spark, path), 5)
-
-
-def common_food_types(spark, path):
-    return reports.common_food_types(_tables(spark, path))
-
-
-def total_donated_per_provider(spark, path):
-    return reports.total_donated_per_provider(_tables(spark, path))
-
-
-def chart_city_listings(spark, path):
-    return reports.chart_city_listings(_tables(spark, path))
-
-
-def chart_food_types(spark, path):
-    return reports.chart_food_types(_tables(spark, path))
-
-
-def chart_claim_status(spark, path):
-    return reports.chart_claim_status(_tables(spark, path))
-
-
-def provider_scorecard(spark, path):
-    return scorecards.provider_scorecard(_tables(spark, path))
-
-
-def receiver_scorecard(spark, path):
-    return scorecards.receiver_scorecard(_tables(spark, path))
-
-
-def city_coverage_approx(spark, path):
-    return scorecards.city_coverage_approx(_tables(spark, path))
 
+# ------------------------------------------------------------- reports
 
-def run_report(spark, path):
-    """The catalog report 'claims_by_meal_type', looked up by name."""
-    return catalog.run_report(_tables(spark, path), "claims_by_meal_type")
+city_coverage = over_tables(reports.city_coverage)
+quantity_by_provider_type = over_tables(reports.quantity_by_provider_type)
+providers_in_city = over_tables(reports.providers_in_city, "Chennai")
+claimed_quantity_by_receiver = over_tables(reports.claimed_quantity_by_receiver)
+total_available = over_tables(reports.total_available)
+top_listing_city = over_tables(reports.top_listing_city)
+listings_by_food_type = over_tables(reports.listings_by_food_type)
+claims_by_food_type = over_tables(reports.claims_by_food_type)
+top_provider_by_claims = over_tables(reports.top_provider_by_claims)
+claims_by_status = over_tables(reports.claims_by_status)
+avg_claimed_by_receiver = over_tables(reports.avg_claimed_by_receiver)
+top_meal_type_by_quantity = over_tables(reports.top_meal_type_by_quantity)
+donated_by_provider = over_tables(reports.donated_by_provider)
+claims_by_provider = over_tables(reports.claims_by_provider)
+claimed_quantity_by_food_type = over_tables(reports.claimed_quantity_by_food_type)
+city_coverage_sorted = over_tables(reports.city_coverage_sorted)
+listings_by_provider_type = over_tables(reports.listings_by_provider_type)
+provider_contacts = over_tables(reports.provider_contacts, "Chennai")
+claims_by_receiver = over_tables(reports.claims_by_receiver)
+total_quantity_available = over_tables(reports.total_quantity_available)
+listings_by_location = over_tables(reports.listings_by_location)
+claims_by_food_name = over_tables(reports.claims_by_food_name)
+completed_claims_by_provider = over_tables(reports.completed_claims_by_provider)
+claim_status_share = over_tables(reports.claim_status_share)
+avg_listing_quantity_by_receiver = over_tables(reports.avg_listing_quantity_by_receiver)
+claims_by_meal_type = over_tables(reports.claims_by_meal_type)
+receivers_by_city = over_tables(reports.receivers_by_city)
+top_foods_by_quantity = over_tables(reports.top_foods_by_quantity, 5)
+common_food_types = over_tables(reports.common_food_types)
+total_donated_per_provider = over_tables(reports.total_donated_per_provider)
+chart_city_listings = over_tables(reports.chart_city_listings)
+chart_food_types = over_tables(reports.chart_food_types)
+chart_claim_status = over_tables(reports.chart_claim_status)
+provider_scorecard = over_tables(scorecards.provider_scorecard)
+receiver_scorecard = over_tables(scorecards.receiver_scorecard)
+city_coverage_approx = over_tables(scorecards.city_coverage_approx)
+run_report = over_tables(catalog.run_report, "claims_by_meal_type")
 
 
 def run_sql(spark, path):
     """A parameterised SQL report over the four tables, values bound not pasted."""
     return catalog.run_sql(
-        _tables(spark, path), catalog.COMPLETED_BY_RECEIVER_TYPE_SQL, catalog.COMPLETED_BY_RECEIVER_TYPE_ARGS
+        Tables.read(spark, path), catalog.COMPLETED_BY_RECEIVER_TYPE_SQL, catalog.COMPLETED_BY_RECEIVER_TYPE_ARGS
     )
 
 
 def refresh_report_tables(spark, path):
     """Write every catalog report to a new database; returns rows written per report."""
     database = _new_database(spark, "reports")
-    return catalog.refresh_report_tables(_tables(spark, path), database)
+    return catalog.refresh_report_tables(Tables.read(spark, path), database)
 
 
-def table_counts(spark, path):
-    return store.table_counts(_tables(spark, path))
+table_counts = over_tables(store.table_counts)
 
 
 # ------------------------------------------------------------- lookups
 
-
-def provider_cities(spark, path):
-    return lookups.provider_cities(_tables(spark, path))
-
-
-def listing_locations(spark, path):
-    return lookups.listing_locations(_tables(spark, path))
-
-
-def provider_names(spark, path):
-    return lookups.provider_names(_tables(spark, path))
-
-
-def food_types(spark, path):
-    return lookups.food_types(_tables(spark, path))
-
-
-def filter_donations(spark, path):
-    return lookups.filter_donations(_tables(spark, path))
-
-
-def search_contacts(spark, path):
-    return lookups.search_contacts(_tables(spark, path), "provider", "chennai")
+provider_cities = over_tables(lookups.provider_cities)
+listing_locations = over_tables(lookups.listing_locations)
+provider_names = over_tables(lookups.provider_names)
+food_types = over_tables(lookups.food_types)
+filter_donations = over_tables(lookups.filter_donations)
+search_contacts = over_tables(lookups.search_contacts, "provider", "chennai")
 
 
 # ------------------------------------------------------- sheet cleaning
@@ -273,17 +150,17 @@ def check_violations(spark, path):
 
 
 def primary_key_violations(spark, path):
-    return validate.primary_key_violations(read_sheets(spark, path), _tables(spark, path))
+    return validate.primary_key_violations(read_sheets(spark, path), Tables.read(spark, path))
 
 
 def foreign_key_violations(spark, path):
-    return validate.foreign_key_violations(read_sheets(spark, path), _tables(spark, path))
+    return validate.foreign_key_violations(read_sheets(spark, path), Tables.read(spark, path))
 
 
 def validate_batch(spark, path):
     """Write the violations and quarantine tables to a new database; return the violations."""
     database = _new_database(spark, "validation")
-    return validate.write_validation(spark, database, read_sheets(spark, path), _tables(spark, path))
+    return validate.write_validation(spark, database, read_sheets(spark, path), Tables.read(spark, path))
 
 
 # --------------------------------------------------------- relational I/O
@@ -304,18 +181,30 @@ def _new_database(spark: SparkSession, name: str) -> str:
 
 # ------------------------------------------------------------ insights
 
+claim_fill_rate = over_tables(insights.claim_fill_rate)
+monthly_claims_by_receiver_type = over_tables(insights.monthly_claims_by_receiver_type)
+expiring_unclaimed = over_tables(insights.expiring_unclaimed)
+city_flows = over_tables(insights.city_flows)
 
-def claim_fill_rate(spark, path):
-    return insights.claim_fill_rate(_tables(spark, path))
 
+# ---------------------------------------------------------- food use
 
-def monthly_claims_by_receiver_type(spark, path):
-    return insights.monthly_claims_by_receiver_type(_tables(spark, path))
+claim_allocation = over_tables(food_use.claim_allocation)
+food_waste = over_tables(food_use.food_waste)
+suggest_receivers = over_tables(food_use.suggest_receivers)
+quantity_totals = over_tables(food_use.quantity_totals)
+similar_parties = over_tables(spellings.similar_parties)
+returning_receivers = over_tables(receiver_trends.returning_receivers)
 
 
-def expiring_unclaimed(spark, path):
-    return insights.expiring_unclaimed(_tables(spark, path))
+def quantity_percentiles(spark, path):
+    """Summarise the listings into a table of a new database, and take the percentiles from it."""
+    table = store.qualified(_new_database(spark, "summaries"), "quantity_summaries")
+    receiver_trends.store_quantity_summaries(Tables.read(spark, path), table)
+    return receiver_trends.quantity_percentiles(spark, table)
 
 
-def city_flows(spark, path):
-    return insights.city_flows(_tables(spark, path))
+def listing_versions(spark, path):
+    """Write every version of each listing to a table of a new database; return the versions."""
+    table = store.qualified(_new_database(spark, "history"), "listing_history")
+    return listing_history.store_listing_history(Tables.read(spark, path), read_table(spark, path, "raw_listings"), table)

@@ -46,7 +46,7 @@ def judged_rows(sheet: DataFrame, spec: TableSpec, stored: Tables) -> DataFrame:
     if not spec.references:
         return rows
     for column, parent in spec.references.items():
-        keys = stored[parent].select(F.col(SPECS[parent].key).alias(column)).distinct().withColumn("_known", F.lit(True))
+        keys = stored[parent].select(F.col(SPECS[parent].key).alias(column)).withColumn("_known", F.lit(True))
         orphan = F.when(F.col(column).isNotNull() & F.col("_known").isNull(), F.lit(f"foreign_key:{column}"))
         reasons = F.array_compact(F.concat("_reasons", F.array(orphan)))
         rows = rows.join(keys, column, "left").withColumn("_reasons", reasons).drop("_known")
@@ -93,8 +93,6 @@ def update_from_sheets(spark: SparkSession, database: str, sheets: dict[str, Dat
     stays until the new one is complete (see :func:`larder.sources.store.replace_rows`).
     A second run changes nothing.
     """
-    for name in TABLE_ORDER:
-        store.restore_table(spark, database, name)
     changes = []
     for name in [t for t in TABLE_ORDER if t in sheets]:
         spec = SPECS[name]

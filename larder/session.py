@@ -75,9 +75,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """``df`` computed once and read from its copy in the checkpoint folder from then on."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` computed once and read from its copy in the shared folder from then on.
+
+    The copy is a Parquet table: small, and later steps read only the columns they need.
+    """
+    path = scratch_path(df.sparkSession, "rows")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def hadoop_path(spark: SparkSession, path: str):

@@ -50,10 +50,12 @@ def create_table(spark: SparkSession, database: str, spec: TableSpec, buckets: i
 def ensure_tables(spark: SparkSession, database: str, buckets: int | None = None) -> list[str]:
     """Create whichever of the four tables is missing; existing rows are kept.
 
-    Returns the names of the tables created.
+    A table that only a stopped rewrite has put aside is brought back, not
+    created. Returns the names of the tables created.
     """
     created = []
     for name in TABLE_ORDER:
+        restore_table(spark, database, name)
         if not spark.catalog.tableExists(qualified(database, name)):
             create_table(spark, database, SPECS[name], buckets)
             created.append(name)
@@ -61,9 +63,10 @@ def ensure_tables(spark: SparkSession, database: str, buckets: int | None = None
 
 
 def reset_tables(spark: SparkSession, database: str, buckets: int | None = None) -> None:
-    """Drop the four tables, children first, and recreate them empty."""
+    """Drop the four tables, children first, and recreate them empty; what stopped rewrites left goes too."""
     for name in reversed(TABLE_ORDER):
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, name)}")
+        for version in versions(database, name):
+            spark.sql(f"DROP TABLE IF EXISTS {version}")
     for name in TABLE_ORDER:
         create_table(spark, database, SPECS[name], buckets)
 
@@ -102,13 +105,29 @@ def versions(database: str, table: str) -> tuple[str, str, str]:
 
 
 def restore_table(spark: SparkSession, database: str, table: str) -> None:
-    """Undo a rewrite of the table that stopped half way; without one, do nothing."""
+    """Bring back a table whose rewrite stopped between its renames; otherwise do nothing.
+
+    Every job that opens the stored tables calls this first, so none finds a
+    table missing or takes it for a new one.
+    """
+    live, _, old = versions(database, table)
+    if not spark.catalog.tableExists(live) and spark.catalog.tableExists(old):
+        spark.sql(f"ALTER TABLE {old} RENAME TO {live}")
+
+
+def _clear_rewrite(spark: SparkSession, database: str, table: str) -> None:
+    """Drop what a stopped rewrite left beside the whole table.
+
+    The new version loses its name only when it becomes the table. So an old
+    version without a new one is done with, while all three together mean that
+    someone else created the table in between; nothing is dropped then.
+    """
+    restore_table(spark, database, table)
     live, fresh, old = versions(database, table)
     if spark.catalog.tableExists(old):
-        if spark.catalog.tableExists(live):
-            spark.sql(f"DROP TABLE {old}")
-        else:
-            spark.sql(f"ALTER TABLE {old} RENAME TO {live}")
+        if spark.catalog.tableExists(fresh):
+            raise RuntimeError(f"{live} was created while its rows lay in {old}; put them together and drop {old} and {fresh}")
+        spark.sql(f"DROP TABLE {old}")
     spark.sql(f"DROP TABLE IF EXISTS {fresh}")
 
 
@@ -117,8 +136,10 @@ def replace_rows(spark: SparkSession, database: str, table: str, rows: DataFrame
 
     The rows are written to a new table, the old table is renamed aside, the
     new one takes its name, and only then does the old one go. After a stop at
-    any point, :func:`restore_table` gives a whole table again.
+    any point every row is in a table of its own still, and the next job of any
+    kind goes on with it. One rewrite of a table may run at a time.
     """
+    _clear_rewrite(spark, database, table)
     live, fresh, old = versions(database, table)
     spark.sql(f"CREATE TABLE {fresh} LIKE {live}")
     append_rows(rows, database, table, into=fresh.removeprefix(f"{database}."))
@@ -132,6 +153,8 @@ class CatalogStore:
 
     def __init__(self, spark: SparkSession, database: str):
         self.spark, self.database = spark, database
+        for name in TABLE_ORDER:
+            restore_table(spark, database, name)
 
     def keys(self, table: str) -> DataFrame:
         return self.spark.table(qualified(self.database, table)).select(SPECS[table].key)
@@ -143,6 +166,9 @@ class CatalogStore:
 
 
 def stored_tables(spark: SparkSession, database: str) -> Tables:
+    """The four stored tables of a database, each whole even if a rewrite has stopped."""
+    for name in TABLE_ORDER:
+        restore_table(spark, database, name)
     return Tables.from_catalog(spark, database)
 
 

@@ -46,8 +46,8 @@ def decide(batch: DataFrame, parents: dict[str, DataFrame], known_keys: DataFram
     reasons.append(F.when(text_too_long(text_column("status"), 20), F.lit("length:status")))
     reasons.append(F.when(F.col("quantity") < 1, F.lit("check:quantity")))
     checked = typed.select(*POSITION, *CLAIMS.names, F.array_compact(F.array(*reasons)).alias("_row_reasons"))
-    listing_keys = parents["food_listings"].select("listing_id").distinct().withColumn("_has_listing", F.lit(True))
-    receiver_keys = parents["receivers"].select("receiver_id").distinct().withColumn("_has_receiver", F.lit(True))
+    listing_keys = parents["food_listings"].select("listing_id").withColumn("_has_listing", F.lit(True))
+    receiver_keys = parents["receivers"].select("receiver_id").withColumn("_has_receiver", F.lit(True))
     checked = checked.join(listing_keys, "listing_id", "left").join(receiver_keys, "receiver_id", "left")
     fk_reasons = F.array_compact(
         F.array(

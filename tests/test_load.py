@@ -235,6 +235,61 @@ def test_stopped_listing_rewrites_lose_nothing(spark):
         assert not spark.catalog.tableExists(f"{name}._food_listings_old")
 
 
+class Stopping:
+    """The session, failing before or after its nth statement that renames or drops a table."""
+
+    def __init__(self, spark, stop_at, after):
+        self.spark, self.left, self.after = spark, stop_at, after
+
+    def __getattr__(self, attribute):
+        return getattr(self.spark, attribute)
+
+    def sql(self, statement):
+        if not statement.startswith(("ALTER", "DROP")):
+            return self.spark.sql(statement)
+        self.left -= 1
+        if self.left < 0 and not self.after:
+            raise InterruptedError(statement)
+        self.spark.sql(statement)
+        if self.left < 0:
+            raise InterruptedError(statement)
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_other_jobs_after_a_stopped_rewrite(spark, after):
+    """Loads, reads and further rewrites find every listing, wherever a deletion stopped."""
+    for stop_at in range(4):
+        db = database(spark, GOLDEN)
+        with pytest.raises(InterruptedError):
+            listings.apply_deletions(Stopping(spark, stop_at, after), db, spark.createDataFrame([(4,)], "listing_id long"))
+        load.bootstrap_load(spark, db, good_sheets(spark))
+        found = sorted(r[0] for r in store.stored_tables(spark, db).food_listings.select("listing_id").collect())
+        assert found in ([1, 2, 3, 30], [1, 2, 3, 4, 30])
+        listings.apply_deletions(spark, db, spark.createDataFrame([(4,), (1,)], "listing_id long"))
+        assert sorted(r[0] for r in spark.table(f"{db}.food_listings").select("listing_id").collect()) == [1, 2, 3, 30]
+        assert {r.tableName for r in spark.sql(f"SHOW TABLES IN {db}").collect() if not r.isTemporary} == set(TABLE_ORDER)
+
+
+def test_nothing_is_dropped_beside_a_table_made_by_others(spark):
+    db = database(spark, GOLDEN)
+    removals = spark.createDataFrame([(4,)], "listing_id long")
+    with pytest.raises(InterruptedError):
+        listings.apply_deletions(Stopping(spark, 1, True), db, removals)
+    spark.sql(f"CREATE TABLE {db}.food_listings ({SPECS['food_listings'].ddl}) USING parquet")
+    with pytest.raises(RuntimeError):
+        listings.apply_deletions(spark, db, removals)
+    assert spark.table(f"{db}._food_listings_old").count() == 4
+
+
+def test_refresh_after_a_stopped_rewrite(spark):
+    db = database(spark, GOLDEN)
+    with pytest.raises(InterruptedError):
+        listings.apply_deletions(Stopping(spark, 1, True), db, spark.createDataFrame([(4,)], "listing_id long"))
+    load.full_refresh(spark, db, {})
+    assert spark.table(f"{db}.food_listings").count() == 0
+    assert not spark.catalog.tableExists(f"{db}._food_listings_old")
+
+
 def test_bad_rows_are_quarantined(spark):
     db = database(spark, GOLDEN)
     sheets = {"receivers": sheet(spark, "receivers", [
