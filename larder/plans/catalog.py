@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.plans import reports
+from larder.plans.claim_totals import claim_reports, claim_totals
 from larder.schema import TABLE_ORDER, Tables
 from larder.session import materialise
 
@@ -79,6 +80,12 @@ def report_table(database: str, name: str) -> str:
     return f"{database}.report_{name}"
 
 
+def _all_reports(t: Tables, params: Mapping[str, dict]) -> dict[str, DataFrame]:
+    """Every catalog report by name. Claims are read once, into totals from which all reports on claims follow."""
+    on_claims = claim_reports(materialise(claim_totals(t.claims, t)))
+    return {name: on_claims[name] if name in on_claims else fn(t, **params.get(name, {})) for name, fn in REPORTS.items()}
+
+
 def refresh_report_tables(
     t: Tables, database: str, params: Mapping[str, dict] | None = None, parallel: int = 4
 ) -> DataFrame:
@@ -92,16 +99,15 @@ def refresh_report_tables(
     """
     spark = t.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    params = params or {}
 
-    def refresh(item: tuple[str, Callable[..., DataFrame]]) -> tuple[str, int]:
-        name, fn = item
+    def refresh(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, report = item
         table = report_table(database, name)
-        fn(t, **params.get(name, {})).write.mode("overwrite").format("parquet").saveAsTable(table)
+        report.write.mode("overwrite").format("parquet").saveAsTable(table)
         return name, spark.table(table).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        counts = list(pool.map(refresh, REPORTS.items()))
+        counts = list(pool.map(refresh, _all_reports(t, params or {}).items()))
     return spark.createDataFrame(counts, REFRESH_SCHEMA)
 
 
@@ -115,9 +121,13 @@ def report_figures(t: Tables, params: Mapping[str, dict] | None = None) -> DataF
     folder, as a database would otherwise send it again for every report.
     """
     t = Tables(**{name: materialise(t[name]) for name in TABLE_ORDER})
+    return figures_of(_all_reports(t, params or {}))
+
+
+def figures_of(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The figures of some reports in one table, as :func:`report_figures` lays them out."""
     parts = []
-    for name, fn in REPORTS.items():
-        report = fn(t, **(params or {}).get(name, {}))
+    for name, report in reports.items():
         numbers = [f.name for f in report.schema if isinstance(f.dataType, T.NumericType)]
         if not numbers:
             report = report.groupBy("name").agg(F.count(F.lit(1)).alias("rows"))

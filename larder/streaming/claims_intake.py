@@ -22,11 +22,13 @@ therefore do not depend on batch boundaries or restarts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.cells import text_too_long
-from larder.operators.clean import POSITION, text_column, typed_cells
+from larder.functions.cells import text_too_long, to_integer
+from larder.operators.clean import POSITION, fit_limits, text_column, typed_cells
 from larder.schema import SPECS
 from larder.session import path_exists
 from larder.sources import store
@@ -70,7 +72,13 @@ def decide(batch: DataFrame, parents: dict[str, DataFrame], known_keys: DataFram
     return decided.select(*POSITION, *CLAIMS.names, outcome.alias("outcome"), "reasons")
 
 
-def _process(database: str, work: str):
+def _among(claims: DataFrame, ids: DataFrame) -> DataFrame:
+    """Stored claims in the range of some ids. Ids rise with time, so most of the table is never read."""
+    low, high = ids.agg(F.min("claim_id"), F.max("claim_id")).first()
+    return claims.where(F.col("claim_id").between(low, high))
+
+
+def _process(database: str, work: str, on_inserted: Callable[[DataFrame, int], None] | None = None):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parents = {
@@ -80,13 +88,16 @@ def _process(database: str, work: str):
         target = f"{work}/batches/batch={batch_id}"
         claims = spark.table(store.qualified(database, "claims")).select("claim_id")
         if not path_exists(spark, f"{target}/_SUCCESS"):
-            decide(batch, parents, claims).write.mode("overwrite").parquet(target)
+            ids = batch.select(to_integer("claim_id", "bigint").alias("claim_id"))
+            decide(batch, parents, _among(claims, ids)).write.mode("overwrite").parquet(target)
         decided = spark.read.parquet(target)
         decided.where(F.col("outcome") == "quarantined").write.mode("overwrite").parquet(
             f"{work}/quarantine/batch={batch_id}"
         )
-        inserted = decided.where(F.col("outcome") == "inserted").select(*CLAIMS.names)
-        store.append_rows(inserted.join(claims, "claim_id", "left_anti"), database, "claims")
+        inserted = fit_limits(decided.where(F.col("outcome") == "inserted").select(*CLAIMS.names), CLAIMS)
+        store.append_rows(inserted.join(_among(claims, inserted), "claim_id", "left_anti"), database, "claims")
+        if on_inserted:
+            on_inserted(inserted, batch_id)
 
     return run
 
@@ -98,6 +109,7 @@ def start_intake(
     work: str,
     available_now: bool = True,
     files_per_batch: int | None = None,
+    on_inserted: Callable[[DataFrame, int], None] | None = None,
 ):
     """Start the intake stream over sheet files under ``source``.
 
@@ -112,7 +124,7 @@ def start_intake(
     stream = reader.parquet(source)
     writer = (
         stream.writeStream.option("checkpointLocation", f"{work}/checkpoint")
-        .foreachBatch(_process(database, work))
+        .foreachBatch(_process(database, work, on_inserted))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
