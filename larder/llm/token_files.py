@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.llm.bpe import byte_letters
 from larder.llm.pieces import PieceEncoder
 from larder.session import ship_package
 
@@ -30,10 +31,12 @@ PIECES_AT_ONCE = 32
 class LibraryEncoder(PieceEncoder):
     """Piece encoding by the tokenizers library.
 
-    Fewer pieces are remembered here, as sorting and writing files need memory too.
+    Known pieces are kept in two generations, so that frequent ones stay when
+    memory is full. A full stop or comma after a letter is a token of its own:
+    such a piece needs no encoding if the word is known without it.
     """
 
-    most_pieces = 600_000
+    most_pieces = 450_000
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -43,11 +46,44 @@ class LibraryEncoder(PieceEncoder):
         self.tokenizer.no_padding()
         super().__init__([token.content for token in self.tokenizer.get_added_tokens_decoder().values()])
         self.divider = self.tokenizer.encode("\0", add_special_tokens=False).ids
+        self.marks = {mark: self.encode_whole(mark) for mark in ".,"}
+        self.earlier: dict[str, bytes] = {}
+        self.packed = [np.uint32(i).tobytes() for i in range(self.tokenizer.get_vocab_size())]
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        if len(self.known) > self.most_pieces:
+            self.earlier, self.known = self.known, {}
+        return super().encode(texts)
 
     def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        known, earlier, marks = self.known, self.earlier, self.marks
+        out = [earlier.get(piece) for piece in pieces]
+        left = [(i, piece) for i, piece in enumerate(pieces) if out[i] is None]
+        words = [piece[:-1] if piece[-1:] in marks and piece[-2:-1].isalpha() else piece for _, piece in left]
+        new = [word for word in set(words) if word not in known and word not in earlier]
+        found = dict(zip(new, self.encode_new(new)))
+        for (i, piece), word in zip(left, words):
+            ids = found.get(word) or known.get(word) or earlier[word]
+            out[i] = ids if len(word) == len(piece) else ids + marks[piece[-1]]
+        return out
+
+    def encode_new(self, pieces: list[str]) -> list[bytes]:
+        """Words of letters alone go straight to the merge rules; the library splits all other pieces first."""
+        out = {}
+        merge, letters, packed = self.tokenizer.model.tokenize, self.letters, self.packed
+        for piece in pieces:
+            if piece.isalpha():
+                word = f" {piece}".encode().decode("latin-1").translate(letters)
+                out[piece] = b"".join([packed[token.id] for token in merge(word)])
+        others = [piece for piece in pieces if piece not in out]
+        out.update(zip(others, self.split_and_encode(others)))
+        return [out[piece] for piece in pieces]
+
+    def split_and_encode(self, pieces: list[str]) -> list[bytes]:
         """Many pieces go through one call, divided by a zero byte, which no merge rule contains."""
         packed = []
         for i in range(0, len(pieces), PIECES_AT_ONCE):
@@ -132,7 +168,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("offset"))
-    return files.join(offsets, "part").select("doc_id", (F.col("offset") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    # As many rows as the files have parts, 16 bytes each.
+    return files.join(F.broadcast(offsets), "part").select("doc_id", (F.col("offset") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
