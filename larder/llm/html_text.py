@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -19,23 +20,30 @@ from pyspark.sql import functions as F
 
 from larder.session import ship_package
 
-# Comments, elements whose content is no markup, declarations, and tags; an unfinished one runs to the page's end.
+# Comments, elements whose content is no markup, declarations, form controls up to the next block, and tags.
+# An unfinished one runs to the page's end. Quotes in a tag count only where a value begins.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea|noscript|template|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)"
-    r"|</?[a-z][^>]*(?:>|\Z)",
+    r"|<(?:select|button)\b[^>]*>[^<]*(?:<(?!/?(?:select|button|p|div|article|main|section|header|footer|nav|aside|form|table|[uo]l|h[1-6])\b)[^<]*)*+(?:</(?:select|button)\s*>)?"
+    r"|<(/?)([a-z][a-z0-9-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*)|[^>])*+)(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 BOILERPLATE = set("nav footer aside form menu dialog head".split())
 CONTENT = set("article main".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-SIGNS = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])"
-    r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notices?|popup|modal|sidebar|comments?|disqus|respond|menu|nav|navigation|navbar|breadcrumbs?|footer|masthead|newsletter|subscribe|share|social|related)(?![a-z])",
-    re.IGNORECASE,
+SIGN = (
+    r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notices?|popup|modal|sidebar|comments?|disqus|respond|menu|nav|navigation"
+    r"|navbar|breadcrumbs?|footer|masthead|newsletter|subscribe|share|social|related)"
+)
+# Words that say how a part is laid out, not what it is about.
+LAYOUT = r"(?:area|articles|bar|block|body|box|buttons?|container|content|form|group|inner|item|links?|list|media|panel|posts|section|stories|thread|widget|wrap|wrapper|\d+)"
+SIGNS = re.compile(rf"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z]){SIGN}(?![a-z])", re.IGNORECASE)
+# A name that consists of such words alone.
+PLAIN_SIGNS = re.compile(
+    rf"(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*\s)?(?:{LAYOUT}[-_]+)*{SIGN}(?:[-_]+(?:{LAYOUT}|{SIGN}))*(?=[\s\"'>]|\Z)", re.IGNORECASE
 )
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = set(
@@ -52,6 +60,7 @@ class Block:
 
     content: bool
     boilerplate: bool
+    doubtful: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -65,10 +74,14 @@ def page_blocks(page: str, holders: frozenset[int] = frozenset()) -> list[Block]
     ``holders`` are the positions of tags whose elements hold the main text, so
     that neither their names nor their classes make them surroundings. They are
     known once <main> or the first <article> begins; the page is then read again.
+    Inside the main text a name such as ``related-work`` may tell what the text is
+    about: its blocks are doubtful, and their content decides.
     """
     blocks, stack, links, at = [], [], 0, 0
-    begun, marked = set(), None
+    begun, marked, opened = set(), None, Counter()
     block = Block(False, False)
+    # Whether a paragraph has been seen, and how many blocks have been looked at for that.
+    told, looked_at = False, 0
 
     def put(text: str) -> None:
         if text:
@@ -86,29 +99,36 @@ def page_blocks(page: str, holders: frozenset[int] = frozenset()) -> list[Block]
         if not name or name in INLINE:
             continue
         if tag[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                del stack[depth:]
+            while opened[name]:
+                closed = stack.pop()[0]
+                opened[closed] -= 1
+                if closed == name:
+                    break
         elif name not in VOID and name != "p":
-            outer = stack[-1] if stack else ("", False, False, 0)
+            outer = stack[-1] if stack else ("", False, False, False, 0)
             inside = outer[1] or name in CONTENT
             sign = bool(name not in ("html", "body") and SIGNS.search(tag[4]))
-            aside = outer[2] or tag.start() not in holders and (name in BOILERPLATE or (name == "header" and not inside) or sign)
-            stack.append((name, inside, aside, tag.start()))
+            plain = sign and (not outer[1] or name in CONTENT or bool(PLAIN_SIGNS.search(tag[4])))
+            aside = outer[2] or tag.start() not in holders and (name in BOILERPLATE or (name == "header" and not inside) or plain)
+            stack.append((name, inside, aside, outer[3] or (sign and not plain), tag.start()))
+            opened[name] += 1
             if name in CONTENT and name not in begun:
-                around = holders.union(entry[3] for entry in stack)
                 # An article below the main text is a comment or a teaser.
-                first = name == "main" or not any(len(b.text()) >= 70 and first_label(b) for b in blocks)
+                while not told and looked_at < len(blocks):
+                    told = len(blocks[looked_at].text()) >= 70 and bool(first_label(blocks[looked_at]))
+                    looked_at += 1
+                first = name == "main" or not told
                 if name == "article" and sign and tag.start() not in holders:
-                    marked = marked or (around if first else None)
+                    if first and not marked:
+                        marked = holders.union(entry[4] for entry in stack)
                 else:
                     begun.add(name)
                     if aside and first:
-                        return page_blocks(page, marked or around)
+                        return page_blocks(page, marked or holders.union(entry[4] for entry in stack))
         if "".join(block.parts).strip():
             blocks.append(block)
         links = 0
-        block = Block(*stack[-1][1:3]) if stack else Block(False, False)
+        block = Block(*stack[-1][1:4]) if stack else Block(False, False)
     if marked and not begun:
         return page_blocks(page, marked)
     put(page[at:])
@@ -121,6 +141,8 @@ def first_label(block: Block) -> bool | None:
     if block.boilerplate:
         return False
     density = min(1.0, block.linked / len(text))
+    if block.doubtful:
+        return False if density > 0.33 else len(text) >= 70 or None
     if block.content:
         return density < 0.9 or None
     if density > 0.33:
