@@ -19,6 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.llm.pieces import PieceEncoder
 from larder.session import ship_package
@@ -269,8 +270,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", i
     definition = _definition(docs, tokenizer_file)
     kept = [c for c in docs.columns if c != ids_col]
     rows = docs.select(F.col(f"`{text_col}`").alias("text"), F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))
-    schema = rows.schema["row"].dataType.simpleString()
-    encoded = rows.mapInArrow(_encode(definition), f"ids array<int>, row {schema}")
+    schema = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), rows.schema["row"]])
+    encoded = rows.mapInArrow(_encode(definition), schema)
     return encoded.select(*[F.col("row")[c].alias(c) for c in kept], F.col("ids").alias(ids_col))
 
 

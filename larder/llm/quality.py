@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.llm import texthash
 from larder.llm.graph import Workspace
@@ -118,7 +119,7 @@ class Sampler:
         rows = docs.select(
             F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
         )
-        kept = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}")
+        kept = rows.mapInArrow(run, T.StructType([rows.schema["row"]]))
         return kept.select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
