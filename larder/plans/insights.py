@@ -123,13 +123,13 @@ def expiring_unclaimed(t: Tables, as_of: dt.date = dt.date(2025, 6, 1), days: in
     A listing counts when no claim of any status names it and its expiry
     date lies from ``as_of`` to ``as_of + days``, both included. Returns
     ``location, listings, quantity`` (quantity sums skip NULL), most
-    quantity first. The date filter reaches the listings scan; claims are
-    reduced to their distinct listing ids before the anti-join.
+    quantity first. The date filter reaches the listings scan, and claims are
+    first reduced to the listings it leaves, so few of them are shuffled.
     """
     end = as_of + dt.timedelta(days=days)
     window = (F.col("expiry_date") >= F.lit(as_of)) & (F.col("expiry_date") <= F.lit(end))
     listings = t.food_listings.where(window).select("listing_id", "location", "quantity")
-    claimed = t.claims.select("listing_id").where(F.col("listing_id").isNotNull()).distinct()
+    claimed = t.claims.select("listing_id").join(listings.select("listing_id"), "listing_id", "left_semi").distinct()
     unclaimed = listings.join(claimed, "listing_id", "left_anti")
     return (
         unclaimed.groupBy("location")
