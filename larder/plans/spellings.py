@@ -96,7 +96,7 @@ def shortened(text: Column) -> Column:
         return F.concat(F.substr(value, F.lit(1), i - 1), F.substr(value, i + 1))
 
     def removals(value: Column, first: Column) -> Column:
-        """``from`` the place of the removed character on, the rest and that place."""
+        """What is left without each character from place ``first`` on, and that character's place."""
         places = F.when(F.length(value) >= first, F.sequence(first, F.length(value))).otherwise(F.array().cast("array<int>"))
         return F.transform(places, lambda i: F.struct(without(value, i).alias("rest"), i.alias("at")))
 
@@ -131,7 +131,9 @@ def similar_parties(t: Tables) -> DataFrame:
     names = materialise(names.withColumn("form", compared("name")))
     place = ["party", "city"]
     forms = materialise(names.select(*place, "form").distinct().withColumn("id", F.monotonically_increasing_id()))
-    keys = materialise(forms.select("id", F.explode(shortened(F.col("form"))).alias("short"), *place).select("id", F.xxhash64(*place, "short").alias("key")))
+    # A few megabytes of names become hundreds of times as many keys, so all cores take part.
+    spread = forms.repartition(t.spark.sparkContext.defaultParallelism)
+    keys = materialise(spread.select("id", F.explode(shortened(F.col("form"))).alias("short"), *place).select("id", F.xxhash64(*place, "short").alias("key")))
     near = keys.toDF("a", "key").join(keys.toDF("b", "key"), "key").where("a < b").select("a", "b").distinct()
     left = forms.select(F.col("id").alias("a"), *place, F.col("form").alias("form_a"))
     right = forms.select(F.col("id").alias("b"), *[F.col(c).alias(f"{c}_b") for c in place], F.col("form").alias("form_b"))
