@@ -40,7 +40,8 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     ``component``. Large-star and small-star steps alternate until the links
     stay as they are: each step moves links towards the smallest id in sight,
     so the number of steps grows with the logarithm of a chain's length, and
-    every step is a minimum per id and a join, both of which split hot ids.
+    every step is a minimum per id and a join. The links of one id are summed up
+    before they are shuffled for the minimum, but meet it in one task.
     """
     a, b = (F.col(c) for c in links.columns[:2])
     work = Workspace(spark)

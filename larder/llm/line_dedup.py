@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.graph import Workspace
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -30,7 +32,8 @@ def drop_repeated_lines(
     The text itself is shuffled once. Counting moves only 8-byte hashes of
     keys, once per document and key, summed before they are shuffled; a chance
     collision with a frequent line's hash is about as likely as one in 10**19
-    for each pair of keys.
+    for each pair of keys. Both tables of hashes are stored before they are joined,
+    so that Spark can deal the documents of a very common line over several tasks.
     """
     kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     split = F.split(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), "\n", -1)
@@ -38,7 +41,10 @@ def drop_repeated_lines(
     keys = docs.select(
         F.col(f"`{id_col}`").alias("doc"), F.explode(F.array_distinct(F.filter(hashed, lambda h: h.isNotNull()))).alias("key")
     ).distinct()
+    work = Workspace(docs.sparkSession)
+    keys = work.store(keys, "line-keys")
     frequent = keys.groupBy("key").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs).select("key")
+    frequent = work.store(frequent, "frequent-lines")
     marked = keys.join(frequent, "key").groupBy("doc").agg(F.collect_list("key").alias("repeated"))
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))
