@@ -26,6 +26,12 @@ NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0"],
     "BSD": ["BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "2-clause BSD license", "3-clause BSD license"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0", "Eclipse Public License, v. 2.0", "Eclipse Public License 2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "CC0-1.0": ["CC0 1.0 Universal", "CC0 1.0 license", "Creative Commons Zero v1.0 Universal"],
+    "ISC": ["ISC License"],
+    "Zlib": ["zlib License"],
+    "Unlicense": ["Unlicense"],
 }
 GNU = {
     "GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.1": ("Lesser General", "2.1"), "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3")
@@ -36,7 +42,7 @@ CREATIVE_COMMONS = {
 }
 # Words that tell licences apart, rarer ones first. Where several follow each other in a notice, a copy must hold them just so.
 TELLING = (
-    "affero noncommercial sharealike noderivatives noderivs creativecommons identifier mozilla apache gnu lgpl agpl gpl mpl bsd cc lgplv3 agplv3 gplv3 gplv2 license licence licenses "
+    "affero noncommercial sharealike noderivatives noderivs creativecommons identifier unlicense zlib eclipse boost isc cc0 mozilla apache gnu lgpl agpl gpl mpl bsd cc lgplv3 agplv3 gplv3 gplv2 license licence licenses "
     "attribution lesser clause public general version nc nd sa mit by v v2 v3 0 1 2 3 4"
 ).split()
 
