@@ -14,26 +14,39 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm.bpe import byte_letters
-from larder.llm.pieces import PieceEncoder
 from larder.session import ship_package
 
 FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
-TEXTS_AT_ONCE = 256
+# Frequent words are looked up once per so many bytes of text.
+BYTES_AT_ONCE = 4 << 20
 # The library slows down on longer strings.
 PIECES_AT_ONCE = 32
+# White space other than single blanks and newlines between words; zero bytes mark pieces.
+ODD_SPACE = (
+    r"[\x00\t\v\f\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+    r"|[ \n][ \n]|^[ \n]|[ \n]$"
+)
 
 
-class LibraryEncoder(PieceEncoder):
-    """Piece encoding by the tokenizers library.
+class LibraryEncoder:
+    """Encoding by the tokenizers library, once per distinct piece of text.
+
+    A byte-level tokenizer splits text into words before it merges bytes: at
+    single blanks and newlines, and wherever a run of letters ends. Arrow cuts
+    texts there and numbers the pieces, so only distinct ones are looked up.
+    A piece that begins with a newline includes it, one that begins with a zero
+    byte follows the piece before it directly, and all others stand after a
+    blank. Texts with other white space, or with special tokens, are encoded
+    whole.
 
     Known pieces are kept in two generations, so that frequent ones stay when
-    memory is full. A full stop or comma after a letter is a token of its own:
-    such a piece needs no encoding if the word is known without it.
+    memory is full.
     """
 
     most_pieces = 450_000
@@ -44,57 +57,89 @@ class LibraryEncoder(PieceEncoder):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        super().__init__([token.content for token in self.tokenizer.get_added_tokens_decoder().values()])
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.divider = self.tokenizer.encode("\0", add_special_tokens=False).ids
-        self.marks = {mark: self.encode_whole(mark) for mark in ".,"}
+        self.newline = self.encode_whole("\n")
+        self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
         self.packed = [np.uint32(i).tobytes() for i in range(self.tokenizer.get_vocab_size())]
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's token ids as little-endian unsigned 32-bit values; NULL counts as empty."""
         if len(self.known) > self.most_pieces:
             self.earlier, self.known = self.known, {}
-        return super().encode(texts)
+        rows = pa.array(texts, pa.string()).fill_null("")
+        whole = pc.match_substring_regex(rows, ODD_SPACE)
+        for token in self.special:
+            whole = pc.or_(whole, pc.match_substring(rows, token))
+        cut = self.cut(pc.if_else(whole, "", rows))
+        words = cut.values.dictionary_encode()
+        packed = self.encode_pieces(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        bounds = np.r_[0, np.cumsum(np.fromiter(map(len, packed), np.int64, len(packed)))] // 4
+        table = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.frombuffer(b"".join(packed), "<u4")))
+        ids = table.take(words.indices)
+        ends = ids.offsets.to_numpy()[cut.offsets.to_numpy()].tolist()
+        values = ids.values.to_numpy()
+        # The newline put before the first piece is one token.
+        out = [values[a + 1 : b].tobytes() for a, b in zip(ends, ends[1:])]
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)).tolist():
+            out[i] = self.encode_whole(texts[i])
+        return out
+
+    def cut(self, texts: pa.Array) -> pa.ListArray:
+        """The pieces of each text, with a newline before the first."""
+        marked = pc.replace_substring_regex(texts, r"(\pL)([^\pL\s])", "\\1 \0\\2")
+        marked = pc.replace_substring(marked, "\n", " \n")
+        return pc.split_pattern(pc.binary_join_element_wise("", marked, "\n"), " ")
 
     def encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        known, earlier, marks = self.known, self.earlier, self.marks
-        out = [earlier.get(piece) for piece in pieces]
-        left = [(i, piece) for i, piece in enumerate(pieces) if out[i] is None]
-        words = [piece[:-1] if piece[-1:] in marks and piece[-2:-1].isalpha() else piece for _, piece in left]
-        new = [word for word in set(words) if word not in known and word not in earlier]
-        found = dict(zip(new, self.encode_new(new)))
-        for (i, piece), word in zip(left, words):
-            ids = found.get(word) or known.get(word) or earlier[word]
-            out[i] = ids if len(word) == len(piece) else ids + marks[piece[-1]]
+        """Packed ids of distinct pieces, encoding those not met before."""
+        known, earlier = self.known, self.earlier
+        out = list(map(known.get, pieces))
+        missing = [i for i, ids in enumerate(out) if ids is None]
+        new = [pieces[i] for i in missing if pieces[i] not in earlier]
+        found = self.encode_new(new)
+        for i in missing:
+            piece = pieces[i]
+            out[i] = known[piece] = found[piece] if piece in found else earlier[piece]
         return out
 
-    def encode_new(self, pieces: list[str]) -> list[bytes]:
+    def spell(self, word: str) -> str:
+        """A word of letters as the vocabulary writes its bytes."""
+        return word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+
+    def encode_new(self, pieces: list[str]) -> dict[str, bytes]:
         """Words of letters alone go straight to the merge rules; the library splits all other pieces first."""
-        out = {}
-        merge, letters, packed = self.tokenizer.model.tokenize, self.letters, self.packed
+        out, others = {}, []
+        merge, spell, blank, packed = self.tokenizer.model.tokenize, self.spell, self.letters[ord(" ")], self.packed
         for piece in pieces:
             if piece.isalpha():
-                word = f" {piece}".encode().decode("latin-1").translate(letters)
-                out[piece] = b"".join([packed[token.id] for token in merge(word)])
-        others = [piece for piece in pieces if piece not in out]
+                out[piece] = b"".join([packed[token.id] for token in merge(blank + spell(piece))])
+            elif piece[:1] == "\n" and piece[1:].isalpha():
+                out[piece] = self.newline + b"".join([packed[token.id] for token in merge(spell(piece[1:]))])
+            else:
+                others.append(piece)
         out.update(zip(others, self.split_and_encode(others)))
-        return [out[piece] for piece in pieces]
+        return out
 
     def split_and_encode(self, pieces: list[str]) -> list[bytes]:
         """Many pieces go through one call, divided by a zero byte, which no merge rule contains."""
         packed = []
         for i in range(0, len(pieces), PIECES_AT_ONCE):
             some = pieces[i : i + PIECES_AT_ONCE]
-            joined = "\0".join(piece if piece.startswith("\n") else " " + piece for piece in some)
+            joined = "\0".join(piece.replace("\0", "\n") if piece[:1] in ("\n", "\0") else " " + piece for piece in some)
             ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
             ends = (np.flatnonzero(ids == self.divider[0]) * 4).tolist()
             if len(ends) != len(some) - 1:
                 raise ValueError("this tokenizer merges zero bytes with their neighbours")
             data = ids.tobytes()
-            packed += [data[a:b] for a, b in zip([0, *(end + 4 for end in ends)], [*ends, len(data)])]
+            found = [data[a:b] for a, b in zip([0, *(end + 4 for end in ends)], [*ends, len(data)])]
+            # A piece that follows another directly was given a newline, which is one token, to stand after.
+            packed += [ids[4:] if piece[:1] == "\0" else ids for piece, ids in zip(some, found)]
         return packed
 
 
@@ -109,6 +154,16 @@ def library_encoder(definition: str) -> LibraryEncoder:
     return _encoders[key]
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows whose texts hold at most BYTES_AT_ONCE, or of one row with a longer text."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first, before = 0, 0
+    while first < batch.num_rows:
+        last = max(first + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, "right")))
+        yield batch.slice(first, last - first)
+        first, before = last, ends[last - 1]
+
+
 def _tokenise(definition, end_id: int):
     """Task function: token ids per document, with the tokens of the task's earlier documents."""
 
@@ -116,8 +171,7 @@ def _tokenise(definition, end_id: int):
         encoder, part, start = library_encoder(definition.value), TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                rows = batch.slice(i, TEXTS_AT_ONCE)
+            for rows in _slices(batch):
                 packed = [ids + end for ids in encoder.encode(rows.column(1).to_pylist())]
                 counts = np.array([len(ids) // 4 for ids in packed], dtype=np.int64)
                 bounds = np.r_[0, np.cumsum(counts)]

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -128,6 +129,27 @@ def test_encoding_equals_the_library(spark):
     assert encoded.columns == [*odd_docs(spark).columns, "token_ids"] and encoded.count() == len(ODD_TEXTS)
 
 
+def test_words_are_encoded_once_whatever_follows_them():
+    with open(jobs.tokenizer_file(), encoding="utf-8") as file:
+        encoder = token_files.LibraryEncoder(file.read())
+    new, encode_new = [], encoder.encode_new
+    encoder.encode_new = lambda pieces: new.extend(pieces) or encode_new(pieces)
+    texts = ["a stone wall", "a stone; a wall! (stone) a stone's wall: stone?", "see\nétés, a étés; 'tis\n'tis 7, 7; x.y"]
+    library = tokenizer()
+    for text in texts:
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(new) == len(set(new))
+    assert [piece for piece in new if "stone" in piece] == ["stone", "(stone"]
+
+
+def test_slices_hold_bounded_text_and_every_row(monkeypatch):
+    monkeypatch.setattr(token_files, "BYTES_AT_ONCE", 10)
+    texts = ["a" * 4, "é" * 3, None, "b", "c" * 30, "", "d" * 10, None]
+    slices = list(token_files._slices(pa.record_batch([pa.array(range(8)), pa.array(texts)], names=["doc_id", "text"])))
+    assert [rows.num_rows for rows in slices] == [3, 1, 1, 3]
+    assert [text for rows in slices for text in rows.column(1).to_pylist()] == texts
+
+
 def test_token_files_keep_order_and_ids(spark, tmp_path):
     docs = odd_docs(spark).repartition(5)
     token_files.write_tokens(docs, f"{tmp_path}/tokens", jobs.tokenizer_file(), end_id=2)
